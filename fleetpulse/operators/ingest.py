@@ -65,32 +65,48 @@ def parse_metrics(records: DataFrame, text_col: str = "value") -> DataFrame:
     staged = records.select(
         *others, F.inline(F.array(F.struct(bound.alias("_j"), raw.alias("_raw"))))
     )
+    # Each step below is its own projection, so that every rule is computed
+    # once per record rather than inlined into each field that uses it.
     j = F.col("_j")
-    raw = F.col("_raw")
-    value_text = _blank_to_null(j["value"])
-    ts_text = _blank_to_null(j["timestamp"])
-    value = text_to_double(value_text)
-    ts = lenient_long(ts_text)
-    json_null = F.coalesce(raw.rlike(_JSON_NULL_TEXT), F.lit(False))
+    step1 = staged.select(
+        *others,
+        (F.col("_raw").isNull() | j.isNull() | j["_corrupt"].isNotNull()).alias("_unbound"),
+        F.coalesce(F.col("_raw").rlike(_JSON_NULL_TEXT), F.lit(False)).alias("_json_null"),
+        j["host"].alias("_host_v"),
+        j["metric_name"].alias("_name_v"),
+        _blank_to_null(j["value"]).alias("_value_text"),
+        _blank_to_null(j["timestamp"]).alias("_ts_text"),
+    )
+    step2 = step1.select(
+        *others, "_unbound", "_json_null", "_host_v", "_name_v", "_value_text", "_ts_text",
+        text_to_double(F.col("_value_text")).alias("_value"),
+        lenient_long(F.col("_ts_text")).alias("_timestamp"),
+        F.coalesce(_is_container(F.col("_host_v")) | _is_container(F.col("_name_v")), F.lit(False)).alias("_nested"),
+    )
     malformed = (
-        raw.isNull()
-        | j.isNull()
-        | j["_corrupt"].isNotNull()
-        | F.coalesce(_is_container(j["host"]), F.lit(False))
-        | F.coalesce(_is_container(j["metric_name"]), F.lit(False))
-        | (value_text.isNotNull() & value.isNull())
-        | (ts_text.isNotNull() & ts.isNull())
+        F.col("_unbound")
+        | F.col("_nested")
+        | (F.col("_value_text").isNotNull() & F.col("_value").isNull())
+        | (F.col("_ts_text").isNotNull() & F.col("_timestamp").isNull())
+    )
+    step3 = step2.select(
+        *others, "_host_v", "_name_v", "_value", "_timestamp",
+        (F.col("_json_null") | ~malformed).alias("_parsed"),
+        (~F.col("_json_null") & ~malformed).alias("_keep"),
     )
-    parsed = json_null | ~malformed
-    keep = ~json_null & ~malformed
-    return staged.select(
+    keep = F.col("_keep")
+    derived = step3.select(
         *others,
-        parsed.alias("parsed"),
-        F.when(keep, _label_text(j["host"])).alias("host"),
-        F.when(keep, _label_text(j["metric_name"])).alias("metric_name"),
-        F.when(keep, value).alias("value"),
-        F.when(keep, ts).alias("timestamp"),
+        "_parsed",
+        F.when(keep, _label_text(F.col("_host_v"))).alias("_host"),
+        F.when(keep, _label_text(F.col("_name_v"))).alias("_metric_name"),
+        F.when(keep, F.col("_value")).alias("_value"),
+        F.when(keep, F.col("_timestamp")).alias("_timestamp"),
     )
+    # A second generator over plain columns fixes the bound fields, so that
+    # filters on them are not rewritten into copies of the binding rules.
+    fields = F.struct(*[F.col(f"_{c}").alias(c) for c in ("parsed", *METRIC_COLUMNS)])
+    return derived.select(*others, F.inline(F.array(fields)))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -38,18 +38,19 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def as_records(keyed: DataFrame, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+def as_records(keyed: DataFrame, partitions: int = DEFAULT_TOPIC_PARTITIONS, base_offset: int = 0) -> DataFrame:
     """Gives (key, value) rows the envelope a topic would: partition by key hash, offset, record time.
 
     Offsets are unique and increase within each writing task, as concurrent
-    producers interleave on a real topic; no shuffle is needed.
+    producers interleave on a real topic; no shuffle is needed. Successive
+    writes pass increasing ``base_offset`` values.
     """
     return keyed.select(
         F.col("key").cast("string"),
         F.col("value").cast("string"),
         F.current_timestamp().alias("record_ts"),
         F.pmod(F.hash(F.col("key")), F.lit(int(partitions))).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(int(base_offset)) + F.monotonically_increasing_id()).alias("offset"),
     )
 
 

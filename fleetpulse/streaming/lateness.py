@@ -1,0 +1,74 @@
+"""The exact lateness rule on a stream, with stream time kept per source partition.
+
+Spark's watermark is global and moves between micro-batches; the engine's rule
+moves record by record within each partition. A grouped state keyed by source
+partition holds that partition's stream time and last offset seen; each
+micro-batch is processed as one vectorised pandas frame per partition.
+Offsets at or below the last one seen are copies or replays and are dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetpulse.operators.windows import shift_seconds, window_start
+
+_STATE = T.StructType([
+    T.StructField("stream_us", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+])
+
+_NONE = np.iinfo(np.int64).min
+
+
+def _advance(grace_us: int):
+    def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        stream_us, last_offset = state.get if state.exists else (_NONE, -1)
+        parts = [f for f in frames if len(f)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        pdf = pdf[pdf["offset"] > last_offset].drop_duplicates("offset").sort_values("offset")
+        if pdf.empty:
+            return
+        accepted = pdf["reason"].isna().to_numpy()
+        times = np.where(accepted, pdf["_event_us"].to_numpy(dtype="int64"), _NONE)
+        running = np.maximum.accumulate(np.maximum(times, stream_us))
+        closes = pdf["_window_end_us"].to_numpy(dtype="int64") + grace_us
+        out = pdf.assign(
+            _stream_us=np.where(running == _NONE, None, running),
+            is_late=accepted & (closes <= running),
+        )
+        state.update((int(running[-1]), int(pdf["offset"].iloc[-1])))
+        yield out
+    return advance
+
+
+def mark_late_stream(records: DataFrame, size_seconds: int = 60, grace_seconds: int = 10,
+                     time_col: str = "record_ts") -> DataFrame:
+    """Adds ``window_start``, ``window_end``, ``stream_time`` and ``is_late`` to a classified stream.
+
+    ``records`` carries ``partition``, ``offset`` and ``reason`` (null for
+    accepted records); only accepted records move stream time.
+    """
+    staged = records.withColumn("window_start", window_start(F.col(time_col), size_seconds)).withColumn(
+        "window_end", shift_seconds(F.col("window_start"), size_seconds)
+    ).withColumn("_event_us", F.unix_micros(F.col(time_col))).withColumn(
+        "_window_end_us", F.unix_micros(F.col("window_end"))
+    )
+    out_schema = T.StructType(
+        staged.schema.fields
+        + [T.StructField("_stream_us", T.LongType()), T.StructField("is_late", T.BooleanType())]
+    )
+    marked = staged.groupBy("partition").applyInPandasWithState(
+        _advance(int(grace_seconds) * 1_000_000), out_schema, _STATE, "append", "NoTimeout"
+    )
+    return marked.withColumn("stream_time", F.timestamp_micros(F.col("_stream_us"))).drop(
+        "_event_us", "_window_end_us", "_stream_us"
+    )
