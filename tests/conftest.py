@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Collected timestamps are rendered in the process's zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 

@@ -21,3 +21,8 @@ def sample(host="h", name="m", value=1, **extra):
 
     doc = {"host": host, "metric_name": name, "value": value, **extra}
     return json.dumps(doc)
+
+
+def naive(seconds: float) -> dt.datetime:
+    """The UTC wall-clock time Spark returns for ``seconds`` after the epoch."""
+    return at(seconds).replace(tzinfo=None)
