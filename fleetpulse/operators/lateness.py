@@ -53,7 +53,9 @@ def with_stream_time(
     bucket_max = positioned.groupBy("partition", BUCKET).agg(F.max(time_col).alias("_bucket_max"))
     before = Window.partitionBy("partition").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("partition", BUCKET, F.max("_bucket_max").over(before).alias("_before"))
-    upto = Window.partitionBy("partition", BUCKET).orderBy(order_col).rowsBetween(
+    # A range frame takes in every row at the same offset, so kept copies of a
+    # position share one stream time whatever order they arrive in.
+    upto = Window.partitionBy("partition", BUCKET).orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = positioned.withColumn("_upto", F.max(time_col).over(upto))
