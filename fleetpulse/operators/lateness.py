@@ -14,7 +14,7 @@ back, and the running maximum inside each bucket finishes the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.windows import WINDOW_SECONDS, shift_seconds, window_start
@@ -48,9 +48,15 @@ def with_stream_time(
     positioned: DataFrame,
     time_col: str = "record_ts",
     order_col: str = "offset",
+    moves_time: Column | None = None,
 ) -> DataFrame:
-    """Adds ``stream_time`` to rows already partitioned by :func:`partition_by_position`."""
-    bucket_max = positioned.groupBy("partition", BUCKET).agg(F.max(time_col).alias("_bucket_max"))
+    """Adds ``stream_time`` to rows already partitioned by :func:`partition_by_position`.
+
+    Only rows where ``moves_time`` holds advance stream time (all rows when it
+    is omitted); the others are carried along and get the time of their position.
+    """
+    time = F.col(time_col) if moves_time is None else F.when(moves_time, F.col(time_col))
+    bucket_max = positioned.groupBy("partition", BUCKET).agg(F.max(time).alias("_bucket_max"))
     before = Window.partitionBy("partition").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("partition", BUCKET, F.max("_bucket_max").over(before).alias("_before"))
     # A range frame takes in every row at the same offset, so kept copies of a
@@ -58,7 +64,7 @@ def with_stream_time(
     upto = Window.partitionBy("partition", BUCKET).orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = positioned.withColumn("_upto", F.max(time_col).over(upto))
+    running = positioned.withColumn("_upto", F.max(time).over(upto))
     return (
         running.join(prefix, ["partition", BUCKET], "left")
         .withColumn("stream_time", F.greatest(F.col("_upto"), F.col("_before")))
@@ -73,19 +79,25 @@ def mark_late(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     time_col: str = "record_ts",
     dedupe: bool = True,
+    accepted_when: Column | None = None,
 ) -> DataFrame:
-    """Accepted records with ``window_start``, ``window_end``, ``stream_time`` and ``is_late``.
+    """Records with ``window_start``, ``window_end``, ``stream_time`` and ``is_late``.
 
-    ``dedupe`` drops copies of a (partition, offset) in the same shuffle.
+    ``dedupe`` drops copies of a (partition, offset) in the same shuffle. When
+    ``accepted_when`` is given, the input may hold rejected records too: they
+    travel through the same shuffle, do not move stream time and are never late.
     """
     positioned = partition_by_position(accepted, bucket_size, dedupe)
-    timed = with_stream_time(positioned, time_col)
+    timed = with_stream_time(positioned, time_col, moves_time=accepted_when)
     start = window_start(F.col(time_col), size_seconds)
     timed = timed.withColumn("window_start", start).withColumn(
         "window_end", shift_seconds(F.col("window_start"), size_seconds)
     )
     closes = shift_seconds(F.col("window_end"), grace_seconds)
-    return timed.withColumn("is_late", closes <= F.col("stream_time"))
+    late = closes <= F.col("stream_time")
+    if accepted_when is not None:
+        late = F.coalesce(accepted_when & late, F.lit(False))
+    return timed.withColumn("is_late", late)
 
 
 def on_time(marked: DataFrame) -> DataFrame:

@@ -225,8 +225,10 @@ def analyze_metrics_batch(spark: SparkSession, tables_dir: str, window_seconds=N
     Reads raw records with the envelope schema, quarantines rejected records
     with their reason, reports late records, writes the final summaries and
     the alerts of breaching windows, and returns the summaries with severity.
-    Parsing, validation and the lateness rule run once: the marked records are
-    written as a table, which also cuts the lineage for the outputs after it.
+    Parsing, validation, the dedupe and the lateness rule run once, in one
+    shuffle by source position: every record is written with its reason and
+    lateness, and that table, which also cuts the lineage, feeds the
+    quarantine, the late records, the summaries and the alerts.
     """
     size = _setting(window_seconds, 60)
     limit = _setting(threshold, alerts.THRESHOLD)
@@ -234,23 +236,26 @@ def analyze_metrics_batch(spark: SparkSession, tables_dir: str, window_seconds=N
     out = output_dir or run_folder(spark, "engine")
     raw = read_table(spark, tables_dir, "raw_metrics")
     classified = ingest.with_reason(ingest.parse_metrics(raw.withColumn("_text", F.col("value")), "_text"))
-
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "key", F.col("_text").alias("value"), "record_ts", "reason"
+    # The raw text is kept only where it is needed, on rejected records.
+    rows = classified.select(
+        "partition", "offset", "key", "record_ts", "reason", "host", "metric_name", "value",
+        F.when(F.col("reason").isNotNull(), F.col("_text")).alias("text"),
     )
-    write_table(ingest.distinct_records(rejected), f"{out}/quarantine")
-
-    accepted = classified.filter(F.col("reason").isNull()).select(
-        "partition", "offset", "key", F.col("key").alias("group_key"), "record_ts", "host", "metric_name", "value"
+    marked_path = write_table(
+        lateness.mark_late(rows, size, grace, bucket_size, accepted_when=F.col("reason").isNull()),
+        f"{out}/records",
     )
-    marked_path = write_table(lateness.mark_late(accepted, size, grace, bucket_size), f"{out}/marked")
     marked = spark.read.parquet(marked_path)
-    write_table(marked.filter(F.col("is_late")).select(
+    write_table(marked.filter(F.col("reason").isNotNull()).select(
+        "partition", "offset", "key", F.col("text").alias("value"), "record_ts", "reason"
+    ), f"{out}/quarantine")
+    accepted = marked.filter(F.col("reason").isNull())
+    write_table(accepted.filter(F.col("is_late")).select(
         "partition", "offset", "key", "record_ts", "window_start", "window_end", "stream_time"
     ), f"{out}/late")
 
-    ontime = lateness.on_time(marked)
-    stats = windows.with_avg(ontime.groupBy("group_key", "window_start", "window_end").agg(
+    ontime = lateness.on_time(accepted)
+    stats = windows.with_avg(ontime.groupBy(F.col("key").alias("group_key"), "window_start", "window_end").agg(
         *windows.stat_columns(F.col("value")),
         F.min_by(F.col("metric_name"), F.struct("partition", "offset")).alias("metric"),
     ))

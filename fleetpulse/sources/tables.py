@@ -11,9 +11,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by one task, and the JSON
+    binding before the first exchange would then run on one core. Such a
+    scan is redistributed round-robin; a scan of many files or row groups
+    already has enough splits and is returned as it is, with no exchange.
+    Filters and projections still reach the scan below the redistribution.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Reads table ``name``; filters and projections on the result reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)), min_partitions)
 
 
 def read_records(spark: SparkSession, source: str | dict, streaming: bool = False,
