@@ -27,10 +27,17 @@ def _accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _marked(spark: SparkSession, tables_dir: str, size: int, grace: int, bucket_size: int) -> DataFrame:
+    """Accepted records marked by the lateness rule, written once to the shared folder.
+
+    The rule reads its input twice (per-bucket maxima and the running maximum),
+    and the changelog twice more; reading the written table keeps the JSON
+    binding to one pass over the raw records and cuts the lineage.
+    """
     rows = _accepted_rows(spark, tables_dir).select(
         "partition", "offset", "key", "group_key", "record_ts", "host", "metric_name", "value"
     )
-    return lateness.mark_late(rows, size, grace, bucket_size)
+    path = write_table(lateness.mark_late(rows, size, grace, bucket_size), run_folder(spark, "marked"))
+    return spark.read.parquet(path)
 
 
 def _stats_out(stats: DataFrame, host_col: str = "group_key") -> DataFrame:
