@@ -190,8 +190,16 @@ def summary_points(records: DataFrame, text_col: str = "value", time_col: str =
 
 def upsert(points: DataFrame, order: Sequence[str], carry: Sequence[str] = (),
            identity: Sequence[str] = IDENTITY) -> DataFrame:
-    """Collapses points of equal identity; the row greatest in ``order`` supplies every field."""
+    """Collapses points of equal identity; the row greatest in ``order`` supplies every field.
+
+    With a single order column each field takes its own ``max_by``: the
+    buffers are then fixed-width and the aggregate runs hash-based with a
+    map-side combine, where a struct buffer forces a sort-based aggregate.
+    """
     kept = [*POINT_FIELDS, *carry]
+    if len(order) == 1:
+        latest = [F.max_by(F.col(c), F.col(order[0])).alias(c) for c in kept]
+        return points.groupBy(*identity).agg(*latest).select(*identity, *kept)
     latest = F.max_by(F.struct(*kept), F.struct(*order))
     return points.groupBy(*identity).agg(latest.alias("_p")).select(
         *identity, *[F.col(f"_p.{c}").alias(c) for c in kept]
