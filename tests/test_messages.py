@@ -1,5 +1,6 @@
 import json
 import os
+
 import pandas as pd
 
 from fleetpulse.operators import ingest
