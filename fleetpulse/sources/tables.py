@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.schemas import ENVELOPE
 
 
+#: Records per micro-batch read from a topic, across all its partitions, unless set.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -42,7 +46,10 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
     if isinstance(source, dict):
         reader = spark.readStream if streaming else spark.read
         options = {"startingOffsets": "earliest", **source}
-        if not streaming:
+        if streaming:
+            # Bounds a micro-batch, and so the per-partition group of the lateness state.
+            options.setdefault("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
+        else:
             options.pop("maxOffsetsPerTrigger", None)
         raw = reader.format("kafka").options(**options).load()
         return raw.selectExpr(
