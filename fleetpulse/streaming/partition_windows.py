@@ -1,0 +1,143 @@
+"""The engine's windows on a stream, with stream time and window state kept per source partition.
+
+The engine's clock moves record by record within each source partition, and a
+window closes when its partition's stream time reaches the window end plus
+grace. Spark's watermark is one global clock that moves between micro-batches,
+so a partition lagging behind the others would see its on-time records
+dropped. Here one grouped state per source partition holds that partition's
+stream time, last offset and open windows; each micro-batch is processed as
+one vectorised pandas frame per partition:
+
+* records at or below the last offset seen are copies or replays, and are dropped;
+* stream time is the running maximum of accepted record times, in offset order;
+* late and rejected records are emitted to be set aside;
+* on-time records update their windows, and every window touched in the batch
+  is emitted once with its running statistics;
+* windows whose end plus grace is at or before the stream time are closed and
+  leave the state, which therefore holds only the partition's open windows.
+
+A key's records all live in one partition, as a topic keyed by host delivers
+them, so a window's statistics are complete within its partition. The size of
+one group is bounded by the micro-batch size (``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetpulse.operators.windows import window_start
+
+KIND_SET_ASIDE = "set_aside"
+KIND_UPDATE = "update"
+
+_STATE = T.StructType([
+    T.StructField("stream_us", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("open_windows", T.BinaryType()),
+])
+
+_OUT = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("record_us", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("metric_value", T.DoubleType()),
+    T.StructField("window_us", T.LongType()),
+    T.StructField("stream_us", T.LongType()),
+    T.StructField("is_late", T.BooleanType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("sum", T.DoubleType()),
+    T.StructField("min", T.DoubleType()),
+    T.StructField("max", T.DoubleType()),
+    T.StructField("metric", T.StringType()),
+])
+
+_OUT_COLUMNS = [f.name for f in _OUT.fields]
+_WINDOW_COLUMNS = ["key", "window_us", "count", "sum", "min", "max", "metric"]
+_NONE = np.iinfo(np.int64).min
+
+
+def _load(blob) -> pd.DataFrame:
+    if not blob:
+        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(
+            _WINDOW_COLUMNS, ["object", "int64", "int64", "float64", "float64", "float64", "object"])})
+    return pa.ipc.open_stream(pa.py_buffer(bytes(blob))).read_all().to_pandas()
+
+
+def _dump(windows: pd.DataFrame) -> bytes:
+    if windows.empty:
+        return b""
+    table = pa.Table.from_pandas(windows[_WINDOW_COLUMNS], preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _step(size_us: int, grace_us: int):
+    def step(group, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        stream_us, last_offset, blob = state.get if state.exists else (_NONE, -1, None)
+        parts = [f for f in frames if len(f)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        pdf = pdf[pdf["offset"] > last_offset].drop_duplicates("offset").sort_values("offset")
+        if pdf.empty:
+            return
+        accepted = pdf["reason"].isna().to_numpy()
+        times = np.where(accepted, pdf["record_us"].to_numpy(dtype="int64"), _NONE)
+        running = np.maximum.accumulate(np.maximum(times, stream_us))
+        late = accepted & (pdf["window_us"].to_numpy(dtype="int64") + size_us + grace_us <= running)
+        pdf = pdf.assign(stream_us=np.where(running == _NONE, None, running), is_late=late)
+
+        aside = pdf[~accepted | late].assign(kind=KIND_SET_ASIDE)
+
+        ontime = pdf[accepted & ~late]
+        touched = ontime.groupby(["key", "window_us"], sort=False).agg(
+            count=("metric_value", "size"), sum=("metric_value", "sum"), min=("metric_value", "min"),
+            max=("metric_value", "max"), metric=("metric_name", "first"), offset=("offset", "max"),
+        ).reset_index()
+        # Open windows come first, so their earlier first metric name wins.
+        merged = pd.concat([_load(blob), touched[_WINDOW_COLUMNS]], ignore_index=True).groupby(
+            ["key", "window_us"], sort=False
+        ).agg(count=("count", "sum"), sum=("sum", "sum"), min=("min", "min"), max=("max", "max"),
+              metric=("metric", "first")).reset_index()
+        updates = touched[["key", "window_us", "offset"]].merge(merged, on=["key", "window_us"]).assign(
+            kind=KIND_UPDATE, partition=pdf["partition"].iloc[0]
+        )
+        now = int(running[-1])
+        still_open = merged[merged["window_us"].to_numpy(dtype="int64") + size_us + grace_us > now]
+        state.update((now, int(pdf["offset"].iloc[-1]), _dump(still_open)))
+        yield pd.concat([aside, updates], ignore_index=True).reindex(columns=_OUT_COLUMNS)
+    return step
+
+
+def windows_by_partition(records: DataFrame, size_seconds: int = 60, grace_seconds: int = 10,
+                         time_col: str = "record_ts") -> DataFrame:
+    """Set-aside records and window updates of a classified record stream.
+
+    ``records`` carries ``partition``, ``offset``, ``key``, ``value``,
+    ``reason`` (null for accepted records), ``host``, ``metric_name`` and
+    ``metric_value``. Rows of kind ``set_aside`` are the rejected and late
+    records; rows of kind ``update`` are the running statistics of each window
+    touched by the micro-batch, with the offset of its last record.
+    """
+    staged = records.select(
+        "partition", "offset", "key", "value", F.unix_micros(F.col(time_col)).alias("record_us"),
+        "reason", "host", "metric_name", "metric_value",
+        F.unix_micros(window_start(F.col(time_col), size_seconds)).alias("window_us"),
+    )
+    step = _step(int(size_seconds) * 1_000_000, int(grace_seconds) * 1_000_000)
+    return staged.groupBy("partition").applyInPandasWithState(step, _OUT, _STATE, "append", "NoTimeout")
