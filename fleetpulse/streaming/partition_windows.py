@@ -69,24 +69,26 @@ _WINDOW_COLUMNS = ["key", "window_us", "count", "sum", "min", "max", "metric"]
 _NONE = np.iinfo(np.int64).min
 
 
-def _load(blob) -> pd.DataFrame:
-    if not blob:
-        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(
-            _WINDOW_COLUMNS, ["object", "int64", "int64", "float64", "float64", "float64", "object"])})
-    return pa.ipc.open_stream(pa.py_buffer(bytes(blob))).read_all().to_pandas()
-
-
-def _dump(windows: pd.DataFrame) -> bytes:
-    if windows.empty:
-        return b""
-    table = pa.Table.from_pandas(windows[_WINDOW_COLUMNS], preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
 def _step(size_us: int, grace_us: int):
+    """The per-partition function; it and its helpers are closures, so executors need
+    only numpy, pandas and pyarrow to run it, not this package."""
+    empty = {c: pd.Series(dtype=t) for c, t in zip(
+        _WINDOW_COLUMNS, ["object", "int64", "int64", "float64", "float64", "float64", "object"])}
+
+    def load(blob) -> pd.DataFrame:
+        if not blob:
+            return pd.DataFrame(empty)
+        return pa.ipc.open_stream(pa.py_buffer(bytes(blob))).read_all().to_pandas()
+
+    def dump(windows: pd.DataFrame) -> bytes:
+        if windows.empty:
+            return b""
+        table = pa.Table.from_pandas(windows[_WINDOW_COLUMNS], preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        return sink.getvalue().to_pybytes()
+
     def step(group, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         stream_us, last_offset, blob = state.get if state.exists else (_NONE, -1, None)
         parts = [f for f in frames if len(f)]
@@ -110,7 +112,7 @@ def _step(size_us: int, grace_us: int):
             max=("metric_value", "max"), metric=("metric_name", "first"), offset=("offset", "max"),
         ).reset_index()
         # Open windows come first, so their earlier first metric name wins.
-        merged = pd.concat([_load(blob), touched[_WINDOW_COLUMNS]], ignore_index=True).groupby(
+        merged = pd.concat([load(blob), touched[_WINDOW_COLUMNS]], ignore_index=True).groupby(
             ["key", "window_us"], sort=False
         ).agg(count=("count", "sum"), sum=("sum", "sum"), min=("min", "min"), max=("max", "max"),
               metric=("metric", "first")).reset_index()
@@ -119,7 +121,7 @@ def _step(size_us: int, grace_us: int):
         )
         now = int(running[-1])
         still_open = merged[merged["window_us"].to_numpy(dtype="int64") + size_us + grace_us > now]
-        state.update((now, int(pdf["offset"].iloc[-1]), _dump(still_open)))
+        state.update((now, int(pdf["offset"].iloc[-1]), dump(still_open)))
         yield pd.concat([aside, updates], ignore_index=True).reindex(columns=_OUT_COLUMNS)
     return step
 
