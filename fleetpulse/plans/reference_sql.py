@@ -1,4 +1,4 @@
-"""DuckDB statements of what some store queries return, kept beside the jobs they describe.
+"""DuckDB statements of what the store and dashboard queries return, kept beside the jobs they describe.
 
 Each statement reads the tables as views under their own names; the tests run
 it over the same Parquet files and compare its rows with the Spark job's.
@@ -29,3 +29,17 @@ STORE_STATEMENTS = {
     "points_in_range": "avg_points_last_quarter_hour",
     "downsample_mean": "minute_means",
 }
+
+#: Which statement states the result of which dashboard panel at the end of the history.
+DASHBOARD_STATEMENTS = {
+    "breach_count": "breaching_points_last_five_minutes",
+    "breach_count_final_only": "breaching_final_points_last_five_minutes",
+    "total_processed": "processed_last_five_minutes",
+    "total_processed_final_only": "processed_final_last_five_minutes",
+    "current_status": "latest_avg_last_minute",
+    "current_status_by_host": "latest_avg_per_host_last_minute",
+    "recent_data": "newest_points_last_five_minutes",
+    "recent_data_by_host": "newest_points_per_host_last_five_minutes",
+    "average_trend": "avg_minute_means_last_quarter_hour",
+    "min_max_trend": "min_max_minute_means_last_quarter_hour",
+}

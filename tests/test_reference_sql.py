@@ -1,7 +1,7 @@
 import pytest
 
-from fleetpulse.plans import store
-from fleetpulse.plans.reference_sql import STORE_STATEMENTS, statement
+from fleetpulse.plans import dashboard, store
+from fleetpulse.plans.reference_sql import DASHBOARD_STATEMENTS, STORE_STATEMENTS, statement
 from reference_frames import assert_same_rows, duckdb_frame
 
 
@@ -14,3 +14,14 @@ def test_store_job_equals_its_reference_statement(spark, data_root, query, folde
     ours = getattr(store, query)(spark, tables).toPandas()
     reference = duckdb_frame(tables, statement(STORE_STATEMENTS[query]))
     assert_same_rows(ours, reference)
+
+
+@pytest.mark.parametrize("query", sorted(DASHBOARD_STATEMENTS))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dashboard_panel_equals_its_reference_statement(spark, data_root, query, folder):
+    import os
+
+    tables = os.path.join(data_root, folder)
+    ours = getattr(dashboard, query)(spark, tables).toPandas()
+    reference = duckdb_frame(tables, statement(DASHBOARD_STATEMENTS[query]))
+    assert_same_rows(ours, reference)
