@@ -1,4 +1,4 @@
-"""DuckDB statements of what the store and dashboard queries return, kept beside the jobs they describe.
+"""DuckDB statements of what the sample, store and dashboard queries return, kept beside the jobs they describe.
 
 Each statement reads the tables as views under their own names; the tests run
 it over the same Parquet files and compare its rows with the Spark job's.
@@ -43,3 +43,10 @@ DASHBOARD_STATEMENTS = {
     "average_trend": "avg_minute_means_last_quarter_hour",
     "min_max_trend": "min_max_minute_means_last_quarter_hour",
 }
+
+#: Which statement states the result of which job over the typed sample table.
+SAMPLE_STATEMENTS = {
+    "window_stats_samples": "sample_minute_stats",
+    "host_stats": "sample_host_stats",
+    "overall_stats": "sample_overall_stats",
+}

@@ -1,7 +1,7 @@
 import pytest
 
-from fleetpulse.plans import dashboard, store
-from fleetpulse.plans.reference_sql import DASHBOARD_STATEMENTS, STORE_STATEMENTS, statement
+from fleetpulse.plans import dashboard, engine, store
+from fleetpulse.plans.reference_sql import DASHBOARD_STATEMENTS, SAMPLE_STATEMENTS, STORE_STATEMENTS, statement
 from reference_frames import assert_same_rows, duckdb_frame
 
 
@@ -25,3 +25,14 @@ def test_dashboard_panel_equals_its_reference_statement(spark, data_root, query,
     ours = getattr(dashboard, query)(spark, tables).toPandas()
     reference = duckdb_frame(tables, statement(DASHBOARD_STATEMENTS[query]))
     assert_same_rows(ours, reference)
+
+
+@pytest.mark.parametrize("query", sorted(SAMPLE_STATEMENTS))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sample_job_equals_its_reference_statement(spark, data_root, query, folder):
+    import os
+
+    tables = os.path.join(data_root, folder)
+    ours = getattr(engine, query)(spark, tables).toPandas()
+    reference = duckdb_frame(tables, statement(SAMPLE_STATEMENTS[query]))
+    assert_same_rows(ours, reference)
