@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import from_epoch_millis, is_valid_sample
+from fleetpulse.functions import floor_time, from_epoch_millis, is_valid_sample
 from fleetpulse.operators import alerts, changelog, ingest, lateness, windows
 from fleetpulse.operators.points import upsert
 from fleetpulse.schemas import MEASUREMENT
@@ -109,6 +109,28 @@ def late_records(spark: SparkSession, tables_dir: str, size_seconds: int = 60, g
     )
 
 
+def late_arrival_report(spark: SparkSession, tables_dir: str, size_seconds: int = 60, grace_seconds: int = 10,
+                        bucket_size: int = lateness.DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Stream health per source partition and hour of record time.
+
+    For accepted records: how many arrived, how many arrived after their
+    window closed, their share, and the largest delay of a late record behind
+    its partition's stream time, in seconds. A partition whose late share or
+    delay grows is falling behind, or its producers' clocks are drifting.
+    """
+    marked = _marked(spark, tables_dir, size_seconds, grace_seconds, bucket_size)
+    delay = (F.unix_micros(F.col("stream_time")) - F.unix_micros(F.col("record_ts"))) / F.lit(1_000_000.0)
+    report = marked.groupBy("partition", floor_time(F.col("record_ts"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(F.col("is_late")).alias("late"),
+        F.max(F.when(F.col("is_late"), delay)).alias("max_delay_seconds"),
+    )
+    return report.select(
+        "partition", "hour", "accepted", "late",
+        (F.col("late") / F.col("accepted")).alias("late_share"), "max_delay_seconds",
+    )
+
+
 def on_time_windows(spark: SparkSession, tables_dir: str, size_seconds: int = 60, grace_seconds: int = 10,
                     bucket_size: int = lateness.DEFAULT_BUCKET_SIZE, with_label: bool = False) -> DataFrame:
     """Final statistics per host key and window over on-time accepted records.

@@ -69,3 +69,23 @@ def test_late_records_never_count(spark, small_dir):
     late = engine.late_records(spark, small_dir).select("partition", "offset")
     updates = engine.window_updates(spark, small_dir).select("partition", "offset")
     assert late.intersect(updates).count() == 0
+
+
+def test_late_arrival_report_matches_a_sequential_scan(spark, odd_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "raw_metrics.parquet"))
+    accepted = ingest.accepted_records(raw).select("partition", "offset", "record_ts").toPandas()
+    accepted = _brute_stream_time(accepted)
+    window_end = accepted["record_ts"].dt.floor("60s") + pd.Timedelta(seconds=60)
+    accepted["late"] = window_end + pd.Timedelta(seconds=10) <= accepted["stream_time"]
+    accepted["delay"] = (accepted["stream_time"] - accepted["record_ts"]).dt.total_seconds().where(accepted["late"])
+    accepted["hour"] = accepted["record_ts"].dt.floor("h")
+    expected = accepted.groupby(["partition", "hour"]).agg(
+        accepted=("late", "size"), late=("late", "sum"), max_delay_seconds=("delay", "max")
+    ).sort_index()
+    got = engine.late_arrival_report(spark, odd_dir).toPandas().set_index(["partition", "hour"]).sort_index()
+    assert len(got) == len(expected)
+    assert (got["accepted"].to_numpy() == expected["accepted"].to_numpy()).all()
+    assert (got["late"].to_numpy() == expected["late"].to_numpy()).all()
+    assert np.allclose(got["max_delay_seconds"].to_numpy(dtype=float),
+                       expected["max_delay_seconds"].to_numpy(dtype=float), equal_nan=True)
+    assert np.allclose(got["late_share"], got["late"] / got["accepted"])
