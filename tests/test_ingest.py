@@ -11,7 +11,8 @@ from tests.helpers import records, sample
 
 BASE = '{"host":"h","metric_name":"m","value":1}'
 
-# Each case changes one thing in BASE; expected (parsed, accepted reason).
+# Made-up records for the test, several deliberately broken. Each case changes one thing in BASE;
+# expected (parsed, accepted reason).
 CASES = [
     ('{"host":"h","metric_name":"m","value":1,"valid":true}', True, None),
     ('{"host":"h","metric_name":"m","value":-5}', True, None),

@@ -1,0 +1,87 @@
+import pandas as pd
+import pyarrow as pa
+
+from fleetpulse.streaming.partition_windows import KIND_SET_ASIDE, KIND_UPDATE, _step
+
+S = 1_000_000
+
+
+class State:
+    """Stands in for Spark's group state between two calls of the step."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _frame(rows):
+    """Rows of (offset, key, seconds, reason, value, metric) for partition 0.
+
+    Rejected rows carry a made-up broken text; hosts and metrics are made up too.
+    """
+    return pd.DataFrame({
+        "partition": [0] * len(rows),
+        "offset": [r[0] for r in rows],
+        "key": [r[1] for r in rows],
+        "value": [None if r[3] is None else "{bad" for r in rows],
+        "record_us": [int(r[2] * S) for r in rows],
+        "reason": [r[3] for r in rows],
+        "host": [r[1] for r in rows],
+        "metric_name": [r[5] for r in rows],
+        "metric_value": [r[4] for r in rows],
+        "window_us": [int(r[2] // 60 * 60 * S) for r in rows],
+    })
+
+
+def _open_windows(state):
+    blob = state.value[2]
+    if not blob:
+        return []
+    table = pa.ipc.open_stream(pa.py_buffer(blob)).read_all().to_pandas()
+    return sorted(zip(table["key"], table["window_us"] // S, table["count"]))
+
+
+def test_two_batches_with_a_replayed_offset_late_and_rejected_records():
+    step = _step(60 * S, 10 * S)
+    state = State()
+    first = pd.concat(list(step((0,), iter([_frame([
+        (0, "a", 5, None, 10.0, "cpu"), (1, "a", 69, None, 50.0, "cpu"), (2, "a", 6, None, 20.0, "mem"),
+    ])]), state)))
+    updates = first[first["kind"] == KIND_UPDATE].set_index("window_us")
+    assert updates.loc[0, "count"] == 2 and updates.loc[0, "sum"] == 30.0 and updates.loc[0, "metric"] == "cpu"
+    assert updates.loc[0, "offset"] == 2 and updates.loc[60 * S, "count"] == 1
+    assert state.value[:2] == (69 * S, 2)
+    assert _open_windows(state) == [("a", 0, 2), ("a", 60, 1)]
+
+    # Offset 2 arrives again and is dropped; a rejected record does not move stream time.
+    second = pd.concat(list(step((0,), iter([_frame([
+        (2, "a", 6, None, 20.0, "mem"), (3, "b", 500, "malformed", None, None),
+        (4, "b", 70, None, 50.0, "cpu"), (5, "a", 7, None, 90.0, "cpu"),
+    ])]), state)))
+    aside = second[second["kind"] == KIND_SET_ASIDE].set_index("offset")
+    assert sorted(aside.index) == [3, 5]
+    assert aside.loc[3, "reason"] == "malformed" and not aside.loc[3, "is_late"]
+    assert aside.loc[5, "is_late"] and aside.loc[5, "stream_us"] == 70 * S
+    updates = second[second["kind"] == KIND_UPDATE]
+    assert list(zip(updates["key"], updates["window_us"] // S, updates["count"])) == [("b", 60, 1)]
+    # Window [0, 60) closed at stream time 70 and left the state.
+    assert _open_windows(state) == [("a", 60, 1), ("b", 60, 1)]
+
+
+def test_nothing_new_leaves_the_state_alone():
+    step = _step(60 * S, 10 * S)
+    state = State()
+    list(step((0,), iter([_frame([(0, "a", 5, None, 1.0, "cpu")])]), state))
+    before = state.value
+    assert list(step((0,), iter([_frame([(0, "a", 5, None, 1.0, "cpu")])]), state)) == []
+    assert state.value == before

@@ -89,6 +89,7 @@ def test_line_protocol_round_trip(spark):
 
 
 def test_lenient_point_conversion(spark):
+    # Made-up summary texts for the test, several deliberately broken.
     texts = ['{}', '{"host":"h","avg":"1.5","count":3.9,"status":"BREACH"}', '{"host":7,"status":null,"avg":true}',
              '[1]', '{"host":{"x":1},"avg":"x","count":"4"}', '{"avg":85,00}', '{"host":"a"b"}',
              '{"host":"h","host":"g"} rest']
