@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import floor_time, from_epoch_millis, is_valid_sample
+from fleetpulse.functions import floor_time, from_epoch_millis, is_valid_sample, round2
 from fleetpulse.operators import alerts, changelog, ingest, lateness, windows
 from fleetpulse.operators.points import upsert
 from fleetpulse.schemas import MEASUREMENT
@@ -317,7 +317,7 @@ def backfill_points_from_raw(spark: SparkSession, tables_dir: str, threshold: fl
         F.col("group_key").alias("host"),
         alerts.status(F.col("avg"), threshold).alias("status"),
         F.col("record_ts").alias("time"),
-        F.round("avg", 2).alias("avg"), F.round("min", 2).alias("min"), F.round("max", 2).alias("max"),
+        round2(F.col("avg")).alias("avg"), round2(F.col("min")).alias("min"), round2(F.col("max")).alias("max"),
         "count", "window_start", "partition", "offset",
     )
     stored = upsert(points, order=["partition", "offset"], carry=["window_start"])
