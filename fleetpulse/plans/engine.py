@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import floor_time, from_epoch_millis, is_valid_sample, round2
@@ -155,6 +155,25 @@ def window_status(spark: SparkSession, tables_dir: str, threshold: float = alert
     )
 
 
+def severity_changes(spark: SparkSession, tables_dir: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
+    """Windows whose final severity differs from the same host's previous window with data.
+
+    An alert-noise report: a host that flaps between levels shows many rows,
+    one that stays critical shows one. A host's first window has no previous
+    window and is not listed. The window function runs over per-window rows,
+    at most one per host and minute, so a busy host adds windows, not rows.
+    """
+    status = window_status(spark, tables_dir, threshold)
+    previous = Window.partitionBy("host").orderBy("window_start")
+    staged = status.select(
+        "host", "window_start", "severity", "avg",
+        F.lag("window_start").over(previous).alias("previous_window_start"),
+        F.lag("severity").over(previous).alias("previous_severity"),
+    )
+    changed = staged.filter(F.col("previous_severity").isNotNull() & (F.col("severity") != F.col("previous_severity")))
+    return changed.select("host", "window_start", "previous_window_start", "previous_severity", "severity", "avg")
+
+
 def breaching_windows(spark: SparkSession, tables_dir: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
     """The on-time windows whose final average is above the threshold, and how badly."""
     status = window_status(spark, tables_dir, threshold)

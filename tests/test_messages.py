@@ -69,3 +69,14 @@ def test_fleet_view_counts_hosts_per_window(spark, small_dir):
     }).sort_index()
     assert len(got) == len(expected)
     assert (got[["hosts", "breaching", "critical"]].to_numpy() == expected.to_numpy()).all()
+
+
+def test_severity_changes_follow_each_hosts_windows(spark, odd_dir):
+    status = engine.window_status(spark, odd_dir).toPandas().sort_values(["host", "window_start"])
+    status["previous"] = status.groupby("host")["severity"].shift()
+    expected = status[status["previous"].notna() & (status["previous"] != status["severity"])]
+    got = engine.severity_changes(spark, odd_dir).toPandas()
+    assert len(got) == len(expected)
+    assert set(zip(got["host"], got["window_start"], got["previous_severity"])) == set(
+        zip(expected["host"], expected["window_start"], expected["previous"])
+    )
