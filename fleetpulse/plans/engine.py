@@ -174,6 +174,26 @@ def severity_changes(spark: SparkSession, tables_dir: str, threshold: float = al
     return changed.select("host", "window_start", "previous_window_start", "previous_severity", "severity", "avg")
 
 
+def silent_hosts(spark: SparkSession, tables_dir: str, size_seconds: int = 60) -> DataFrame:
+    """Gaps in each host's data: runs of windows without an accepted sample between two that have one.
+
+    One row per gap: the host, when the silence began (the end of the last
+    window with data) and ended (the start of the next one), and how many
+    windows it spans. A stopped agent shows a long gap; an idle host none.
+    Like the severity report, the window function runs over per-window rows.
+    """
+    stats = windows.window_stats(_accepted(spark, tables_dir), size_seconds)
+    previous = Window.partitionBy("group_key").orderBy("window_start")
+    staged = stats.select(
+        F.col("group_key").alias("host"), "window_start",
+        F.lag("window_end").over(previous).alias("silent_from"),
+    )
+    gaps = staged.filter(F.col("silent_from") < F.col("window_start"))
+    span = (F.unix_micros(F.col("window_start")) - F.unix_micros(F.col("silent_from"))) / F.lit(int(size_seconds) * 1_000_000)
+    return gaps.select("host", "silent_from", F.col("window_start").alias("silent_until"),
+                       span.cast("bigint").alias("empty_windows"))
+
+
 def breaching_windows(spark: SparkSession, tables_dir: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
     """The on-time windows whose final average is above the threshold, and how badly."""
     status = window_status(spark, tables_dir, threshold)

@@ -80,3 +80,15 @@ def test_severity_changes_follow_each_hosts_windows(spark, odd_dir):
     assert set(zip(got["host"], got["window_start"], got["previous_severity"])) == set(
         zip(expected["host"], expected["window_start"], expected["previous"])
     )
+
+
+def test_silent_hosts_are_the_gaps_between_windows(spark, odd_dir):
+    stats = engine.window_stats(spark, odd_dir).toPandas().sort_values(["host", "window_start"])
+    stats["silent_from"] = stats.groupby("host")["window_end"].shift()
+    gaps = stats[stats["silent_from"] < stats["window_start"]]
+    got = engine.silent_hosts(spark, odd_dir).toPandas()
+    assert len(got) == len(gaps)
+    expected_spans = ((gaps["window_start"] - gaps["silent_from"]).dt.total_seconds() // 60).astype(int)
+    assert set(zip(got["host"], got["silent_until"], got["empty_windows"])) == set(
+        zip(gaps["host"], gaps["window_start"], expected_spans)
+    )
