@@ -2,7 +2,7 @@ import pytest
 
 from fleetpulse.plans import dashboard, engine, store
 from fleetpulse.plans.reference_sql import DASHBOARD_STATEMENTS, SAMPLE_STATEMENTS, STORE_STATEMENTS, statement
-from reference_frames import assert_same_rows, duckdb_frame
+from tests.reference_frames import assert_same_rows, duckdb_frame
 
 
 @pytest.mark.parametrize("query", sorted(STORE_STATEMENTS))
