@@ -54,13 +54,31 @@ def as_records(keyed: DataFrame, partitions: int = DEFAULT_TOPIC_PARTITIONS, bas
     )
 
 
+#: Offsets of micro-batch b start at b << BATCH_OFFSET_BITS.
+BATCH_OFFSET_BITS = 40
+
+#: Tasks a micro-batch's records are written from. Monotonically increasing ids put the task index
+#: above bit 33, so at most 2^(40 - 33) tasks keep a batch's offsets below the next batch's.
+BATCH_WRITE_TASKS = 1 << (BATCH_OFFSET_BITS - 33)
+
+
+def batch_records(keyed: DataFrame, batch_id: int, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """The records of micro-batch ``batch_id``, with offsets no other batch uses."""
+    return as_records(keyed.coalesce(BATCH_WRITE_TASKS), partitions, int(batch_id) << BATCH_OFFSET_BITS)
+
+
 def publish_records(keyed: DataFrame, target: str | dict, mode: str = "errorifexists",
-                    partitions: int = DEFAULT_TOPIC_PARTITIONS) -> None:
-    """Writes (key, value) records to a record folder, or to a Kafka topic given as options."""
+                    partitions: int = DEFAULT_TOPIC_PARTITIONS, batch_id: int | None = None) -> None:
+    """Writes (key, value) records to a record folder, or to a Kafka topic given as options.
+
+    ``batch_id`` marks the records of one micro-batch, so that successive
+    batches written to one folder never share an offset.
+    """
     if isinstance(target, dict):
         keyed.select("key", "value").write.format("kafka").options(**target).save()
         return
-    write_table(as_records(keyed, partitions), target, mode=mode)
+    records = as_records(keyed, partitions) if batch_id is None else batch_records(keyed, batch_id, partitions)
+    write_table(records, target, mode=mode)
 
 
 def read_record_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fixed2_text, is_finite, is_present, lenient_long, round2, text_to_double
+from fleetpulse.sources.sinks import batch_records
 
 
 def one(spark, expr, value, schema):
@@ -39,3 +40,11 @@ def test_lenient_numbers(spark):
     assert one(spark, lenient_long, "1772447435460.5", "string") == 1772447435460
     assert one(spark, lenient_long, "-3.9", "string") == -3
     assert one(spark, lenient_long, "abc", "string") is None
+
+
+def test_micro_batch_records_never_share_offsets(spark):
+    keyed = spark.range(0, 3000, numPartitions=300).select(
+        F.col("id").cast("string").alias("key"), F.lit("v").alias("value"))
+    first = batch_records(keyed, 1).agg(F.max("offset"), F.countDistinct("offset")).first()
+    second = batch_records(keyed, 2).agg(F.min("offset")).first()[0]
+    assert first[1] == 3000 and first[0] < second
