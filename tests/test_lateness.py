@@ -2,6 +2,8 @@ import os
 
 import numpy as np
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import changelog, ingest, lateness
@@ -89,3 +91,28 @@ def test_late_arrival_report_matches_a_sequential_scan(spark, odd_dir):
     assert np.allclose(got["max_delay_seconds"].to_numpy(dtype=float),
                        expected["max_delay_seconds"].to_numpy(dtype=float), equal_nan=True)
     assert np.allclose(got["late_share"], got["late"] / got["accepted"])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 400), st.sampled_from(["a", "b", "c"])),
+             min_size=1, max_size=60),
+    st.sampled_from([1, 3, 16, 1 << 18]),
+)
+def test_lateness_matches_a_sequential_scan_on_random_streams(spark, rows, bucket_size):
+    # Made-up records: (partition, seconds, key); offsets follow list order within each partition.
+    offsets = {}
+    built = []
+    for partition, seconds, key in rows:
+        offset = offsets.get(partition, 0)
+        offsets[partition] = offset + 1
+        built.append((key, sample(key, "cpu", 1), seconds, partition, offset))
+    accepted = ingest.accepted_records(records(spark, built))
+    got = lateness.mark_late(accepted, 60, 10, bucket_size=bucket_size).select(
+        "partition", "offset", "stream_time", "is_late").toPandas().set_index(["partition", "offset"]).sort_index()
+    pdf = _brute_stream_time(accepted.select("partition", "offset", "record_ts").toPandas())
+    closes = pdf["record_ts"].dt.floor("60s") + pd.Timedelta(seconds=70)
+    pdf["is_late"] = closes <= pdf["stream_time"]
+    expected = pdf.set_index(["partition", "offset"]).sort_index()
+    assert (got["stream_time"] == expected["stream_time"]).all()
+    assert (got["is_late"] == expected["is_late"]).all()
