@@ -10,6 +10,9 @@ from fleetpulse.schemas import ENVELOPE
 #: Records per micro-batch read from a topic, across all its partitions, unless set.
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
 
+#: Bytes of landed files per micro-batch read from a folder, unless a file count is set.
+DEFAULT_MAX_BYTES_PER_TRIGGER = 1 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -63,5 +66,8 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
         reader = spark.readStream.schema(ENVELOPE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        else:
+            # Bounds a micro-batch, and so the per-partition group of the engine's state.
+            reader = reader.option("maxBytesPerTrigger", str(DEFAULT_MAX_BYTES_PER_TRIGGER))
         return reader.parquet(source)
     return spark.read.schema(ENVELOPE).parquet(source)
