@@ -17,11 +17,13 @@ CRITICAL_ABOVE = 90.0
 BAND_YELLOW_FROM = 75.0
 BAND_RED_FROM = 85.0
 ALERT_TYPE = "THRESHOLD_BREACH"
+STATUS_BREACH = "BREACH"
+STATUS_NORMAL = "NORMAL"
 
 
 def status(avg: Column, threshold: float = THRESHOLD) -> Column:
     """``BREACH`` when the average is strictly above the threshold, else ``NORMAL``."""
-    return F.when(avg > F.lit(float(threshold)), F.lit("BREACH")).otherwise(F.lit("NORMAL"))
+    return F.when(avg > F.lit(float(threshold)), F.lit(STATUS_BREACH)).otherwise(F.lit(STATUS_NORMAL))
 
 
 def severity(avg: Column, warning: float = WARNING_ABOVE, critical: float = CRITICAL_ABOVE) -> Column:

@@ -330,14 +330,14 @@ def analyze_metrics_batch(spark: SparkSession, tables_dir: str, window_seconds=N
     final = stats.select(
         F.col("group_key").alias("host"), "window_start", "window_end", "metric",
         *alerts.summary_columns(limit), alerts.severity(F.col("avg")).alias("severity"),
-        F.col("avg").alias("_avg"),
     )
-    summaries_path = write_table(final.drop("_avg"), f"{out}/summaries")
+    summaries_path = write_table(final, f"{out}/summaries")
     result = spark.read.parquet(summaries_path)
-    alert_rows = final.filter(F.col("_avg") > F.lit(float(limit))).select(
+    # Status and severity were decided on the unrounded average, so the alerts
+    # come from the written summaries without aggregating again.
+    alert_rows = result.filter(F.col("status") == F.lit(alerts.STATUS_BREACH)).select(
         F.lit(alerts.ALERT_TYPE).alias("type"), "host", "window_start", "window_end", "metric",
-        "avg", F.lit(float(limit)).alias("threshold"),
-        alerts.severity(F.col("_avg")).alias("severity"),
+        "avg", F.lit(float(limit)).alias("threshold"), "severity",
     )
     write_table(alert_rows, f"{out}/alerts")
     return result

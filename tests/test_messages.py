@@ -92,3 +92,12 @@ def test_silent_hosts_are_the_gaps_between_windows(spark, odd_dir):
     assert set(zip(got["host"], got["silent_until"], got["empty_windows"])) == set(
         zip(gaps["host"], gaps["window_start"], expected_spans)
     )
+
+
+def test_engine_replay_writes_the_final_alerts(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "engine")
+    summaries = engine.analyze_metrics_batch(spark, odd_dir, output_dir=out)
+    written = spark.read.parquet(os.path.join(out, "alerts"))
+    expected = engine.alerts_final(spark, odd_dir).select(written.columns)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+    assert written.count() == summaries.filter("status = 'BREACH'").count() > 0
