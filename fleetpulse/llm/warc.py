@@ -18,6 +18,7 @@ always ``response``; repeated rows are captures of their own.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.session import run_folder
 
-#: Target size of an archive, which a task reads as a whole, and index entries merged in one task.
+#: Target size of an archive before compression, which a task reads as a whole, and index entries merged in one task.
 ARCHIVE_BYTES = 16 << 20
 MERGED = 50_000
 
@@ -77,7 +78,8 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
         line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
     size = rows.agg(F.coalesce(F.avg("bytes"), F.lit(0))).first()[0] + 600
     (rows.join(groups, "digest", "left").select(record.alias("value")).write
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / size))).text(folder))
+     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / size)))
+     .option("compression", "gzip").text(folder))
 
 
 def url_key(url: str | None) -> str | None:
@@ -93,7 +95,12 @@ def url_key(url: str | None) -> str | None:
 
 
 def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(position, headers in lower case, block) of every record, found by the declared lengths."""
+    """(position, headers in lower case, block) of every record, found by the declared lengths.
+
+    Positions count uncompressed bytes.
+    """
+    if archive.startswith(b"\x1f\x8b"):
+        archive = gzip.decompress(archive)
     at = 0
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
