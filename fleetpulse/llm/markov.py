@@ -164,7 +164,7 @@ class Chunks:
 
     def products(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's matrix from the state before it to the state at its end, and the logarithm of its scale."""
-        out = np.broadcast_to(np.eye(STATES), (len(self.starts), STATES, STATES)).copy()
+        out = np.broadcast_to(np.eye(STATES, dtype=chain.move.dtype), (len(self.starts), STATES, STATES)).copy()
         scale = np.zeros(len(out))
         for t in range(CHUNK):
             n = self.live[t]
@@ -209,7 +209,9 @@ class Chunks:
 
     def expected(self, chain: Chain) -> np.ndarray:
         """Expected counts, laid out as ``Chain.from_counts`` takes them."""
-        products, logs = self.products(chain)
+        # Expected counts don't need double precision, and the matrix products are most of the work.
+        single = Chain(*(x.astype(np.float32) for x in (chain.start, chain.move, chain.ratio)))
+        products, logs = self.products(single)
         before, _ = self.forward(chain, products, logs)
         after = self.backward(products)[self.order]
         state = before[self.order]
