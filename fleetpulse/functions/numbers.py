@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _INF = float("inf")
 
+#: Number forms that a cast accepts but JSON data doesn't mean: type suffixes (``85F``) and hexadecimal digits.
+_NOT_DECIMAL = r"(?i)[0-9.][df]\s*$|0x"
+
 
 def is_finite(col: Column) -> Column:
     """Not null, not NaN and not infinite. `NaN > 85` is true in Spark, so check first."""
@@ -19,6 +22,7 @@ def text_to_double(text: Column) -> Column:
     return (
         F.when(text == F.lit('"Infinity"'), F.lit(_INF))
         .when(text == F.lit('"-Infinity"'), F.lit(-_INF))
+        .when(text.rlike(_NOT_DECIMAL), F.lit(None).cast("double"))
         .otherwise(text.try_cast("double"))
     )
 

@@ -11,9 +11,13 @@ def floor_time(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+#: Epoch milliseconds of the years 1 to 9999, which a timestamp can show.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def from_epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds (BIGINT) as a timestamp."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds (BIGINT) as a timestamp; null outside the years 1 to 9999."""
+    return F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(ms))
 
 
 def to_utc_millis(wall_clock: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import round2, round2_decimal
+from fleetpulse.functions import fixed2_text, round2, round2_decimal
 
 THRESHOLD = 85.0
 WARNING_ABOVE = 75.0
@@ -78,37 +78,33 @@ def alert_columns(threshold: float = THRESHOLD) -> list[Column]:
     ]
 
 
-def _two_decimals(col: Column) -> Column:
-    # DECIMAL(38,2) renders as 20.00 and never as -0.00; beyond its range keep the double.
-    dec = round2_decimal(col)
-    return dec
+_QUOTED_NUMBER = r'"(avg|min|max|threshold)":"(-?[0-9]+\.[0-9]{2})"'
+
+
+def _message(fields: dict[str, Column], numbers: tuple[str, ...]) -> Column:
+    """The fields as JSON, with ``numbers`` shown with exactly two decimals.
+
+    DECIMAL(38,2) renders as 20.00 and never as -0.00. Numbers beyond its range
+    are written out as text, whose quotes are then taken away; quotes inside a
+    label are escaped, so no label can look like such a field.
+    """
+    plain = F.to_json(F.struct(*[(round2_decimal(c) if n in numbers else c).alias(n) for n, c in fields.items()]))
+    wide = F.to_json(F.struct(*[(fixed2_text(c) if n in numbers else c).alias(n) for n, c in fields.items()]))
+    beyond = [fields[n].isNotNull() & round2_decimal(fields[n]).isNull() for n in numbers]
+    outside = beyond[0]
+    for more in beyond[1:]:
+        outside = outside | more
+    return F.when(outside, F.regexp_replace(wide, _QUOTED_NUMBER, r'"$1":$2')).otherwise(plain)
 
 
 def summary_message(host: Column, metric: Column, avg: Column, lo: Column, hi: Column,
                     count: Column, threshold: float = THRESHOLD) -> Column:
     """``{"host","metric","avg","min","max","count","status"}`` with two-decimal numbers."""
-    return F.to_json(
-        F.struct(
-            host.alias("host"),
-            metric.alias("metric"),
-            _two_decimals(avg).alias("avg"),
-            _two_decimals(lo).alias("min"),
-            _two_decimals(hi).alias("max"),
-            count.alias("count"),
-            status(avg, threshold).alias("status"),
-        )
-    )
+    return _message({"host": host, "metric": metric, "avg": avg, "min": lo, "max": hi, "count": count,
+                     "status": status(avg, threshold)}, ("avg", "min", "max"))
 
 
 def alert_message(host: Column, metric: Column, avg: Column, threshold: float = THRESHOLD) -> Column:
     """``{"type","host","metric","avg","threshold","severity"}`` with two-decimal numbers."""
-    return F.to_json(
-        F.struct(
-            F.lit(ALERT_TYPE).alias("type"),
-            host.alias("host"),
-            metric.alias("metric"),
-            _two_decimals(avg).alias("avg"),
-            _two_decimals(F.lit(float(threshold))).alias("threshold"),
-            severity(avg).alias("severity"),
-        )
-    )
+    return _message({"type": F.lit(ALERT_TYPE), "host": host, "metric": metric, "avg": avg,
+                     "threshold": F.lit(float(threshold)), "severity": severity(avg)}, ("avg", "threshold"))

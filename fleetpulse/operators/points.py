@@ -58,8 +58,8 @@ def _as_text(v: Column) -> Column:
 def bind_summary(records: DataFrame, text_col: str = "value") -> DataFrame:
     """Parses each summary text once into a struct ``_s`` of VARIANT fields.
 
-    Adds ``readable``: the text holds a complete JSON document (a trailing
-    remainder is ignored), which is what a tree reader needs to go on.
+    Adds ``readable``: the text starts with a complete, strictly valid JSON
+    document. It need not be an object, and a trailing remainder is ignored.
     """
     raw = F.col(text_col)
     return records.select(
@@ -68,11 +68,12 @@ def bind_summary(records: DataFrame, text_col: str = "value") -> DataFrame:
             F.array(
                 F.struct(
                     F.from_json(raw, _SUMMARY_BINDING, _JSON_OPTIONS).alias("_s"),
-                    F.get_json_object(raw, "$").isNotNull().alias("readable"),
+                    F.try_parse_json(raw).isNotNull().alias("_document"),
                 )
             )
         ),
-    )
+    ).withColumn("readable", F.coalesce(F.col("_document") | (F.col("_s").isNotNull() & F.col("_s._corrupt").isNull()),
+                                        F.lit(False))).drop("_document")
 
 
 def _strict_text(v: Column) -> Column:

@@ -61,9 +61,9 @@ def window_stats_by_metric(spark: SparkSession, tables_dir: str, size_seconds: i
 
 
 def window_stats_payload_time(spark: SparkSession, tables_dir: str, size_seconds: int = 60) -> DataFrame:
-    """Windows on the sample's own timestamp; samples without one are left out."""
+    """Windows on the sample's own timestamp; samples without one, or with one outside the years 1 to 9999, are left out."""
     accepted = _accepted(spark, tables_dir).filter(F.col("timestamp").isNotNull())
-    timed = accepted.withColumn("event_time", from_epoch_millis(F.col("timestamp")))
+    timed = accepted.withColumn("event_time", from_epoch_millis(F.col("timestamp"))).filter("event_time is not null")
     return _stats_out(windows.window_stats(timed, size_seconds, time_col="event_time"))
 
 
@@ -72,7 +72,7 @@ def window_stats_samples(spark: SparkSession, tables_dir: str, size_seconds: int
     samples = read_table(spark, tables_dir, "metric_samples")
     valid = samples.filter(
         is_valid_sample(F.col("host"), F.col("metric_name"), F.col("value")) & F.col("timestamp").isNotNull()
-    ).withColumn("event_time", from_epoch_millis(F.col("timestamp")))
+    ).withColumn("event_time", from_epoch_millis(F.col("timestamp"))).filter("event_time is not null")
     return _stats_out(windows.window_stats(valid, size_seconds, keys=("host",), time_col="event_time"), "host")
 
 

@@ -41,6 +41,8 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> str:
 def as_records(keyed: DataFrame, partitions: int = DEFAULT_TOPIC_PARTITIONS, base_offset: int = 0) -> DataFrame:
     """Gives (key, value) rows the envelope a topic would: partition by key hash, offset, record time.
 
+    The time is the column ``record_ts`` if there is one, else now.
+
     Offsets are unique and increase within each writing task, as concurrent
     producers interleave on a real topic; no shuffle is needed. Successive
     writes pass increasing ``base_offset`` values.
@@ -48,7 +50,7 @@ def as_records(keyed: DataFrame, partitions: int = DEFAULT_TOPIC_PARTITIONS, bas
     return keyed.select(
         F.col("key").cast("string"),
         F.col("value").cast("string"),
-        F.current_timestamp().alias("record_ts"),
+        (F.col("record_ts") if "record_ts" in keyed.columns else F.current_timestamp()).alias("record_ts"),
         F.pmod(F.hash(F.col("key")), F.lit(int(partitions))).cast("int").alias("partition"),
         (F.lit(int(base_offset)) + F.monotonically_increasing_id()).alias("offset"),
     )

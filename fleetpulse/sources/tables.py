@@ -19,7 +19,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has cores.
+    """Spreads a scan that yields fewer splits than ``min_partitions``, if that is given.
 
     A table stored as one large row group is read by one task, and the JSON
     binding before the first exchange would then run on one core. Such a
@@ -27,10 +27,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already has enough splits and is returned as it is, with no exchange.
     Filters and projections still reach the scan below the redistribution.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(wanted)
+    return df.repartition(min_partitions)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:

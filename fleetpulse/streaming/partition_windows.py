@@ -5,10 +5,11 @@ window closes when its partition's stream time reaches the window end plus
 grace. Spark's watermark is one global clock that moves between micro-batches,
 so a partition lagging behind the others would see its on-time records
 dropped. Here one grouped state per source partition holds that partition's
-stream time, last offset and open windows; each micro-batch is processed as
+stream time, processed offsets and open windows; each micro-batch is processed as
 one vectorised pandas frame per partition:
 
-* records at or below the last offset seen are copies or replays, and are dropped;
+* records whose offset was processed before are copies or replays, and are dropped; offsets may come in any
+  order, as when one landed write spans several micro-batches;
 * stream time is the running maximum of accepted record times, in offset order;
 * late and rejected records are emitted to be set aside;
 * on-time records update their windows, and every window touched in the batch
@@ -39,7 +40,7 @@ KIND_UPDATE = "update"
 
 _STATE = T.StructType([
     T.StructField("stream_us", T.LongType()),
-    T.StructField("last_offset", T.LongType()),
+    T.StructField("seen", T.BinaryType()),
     T.StructField("open_windows", T.BinaryType()),
 ])
 
@@ -89,13 +90,29 @@ def _step(size_us: int, grace_us: int):
             writer.write_table(table)
         return sink.getvalue().to_pybytes()
 
+    def seen_ranges(blob) -> np.ndarray:
+        """Processed offsets as sorted, disjoint ranges (first, one past the last)."""
+        return np.frombuffer(bytes(blob or b""), dtype="int64").reshape(-1, 2)
+
+    def unseen(ranges: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(ranges[:, 0], offsets, side="right") - 1
+        return (at < 0) | (offsets >= np.append(ranges[:, 1], 0)[at])
+
+    def with_offsets(ranges: np.ndarray, offsets: np.ndarray) -> bytes:
+        new = np.concatenate([ranges, np.stack([offsets, offsets + 1], axis=1)])
+        new = new[np.argsort(new[:, 0], kind="stable")]
+        opens = np.append(True, new[1:, 0] > new[:-1, 1])
+        closes = np.append(opens[1:], True)
+        return np.stack([new[opens, 0], new[closes, 1]], axis=1).tobytes()
+
     def step(group, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        stream_us, last_offset, blob = state.get if state.exists else (_NONE, -1, None)
+        stream_us, seen, blob = state.get if state.exists else (_NONE, None, None)
+        ranges = seen_ranges(seen)
         parts = [f for f in frames if len(f)]
         if not parts:
             return
         pdf = pd.concat(parts, ignore_index=True)
-        pdf = pdf[pdf["offset"] > last_offset].drop_duplicates("offset").sort_values("offset")
+        pdf = pdf[unseen(ranges, pdf["offset"].to_numpy(dtype="int64"))].drop_duplicates("offset").sort_values("offset")
         if pdf.empty:
             return
         accepted = pdf["reason"].isna().to_numpy()
@@ -109,19 +126,19 @@ def _step(size_us: int, grace_us: int):
         ontime = pdf[accepted & ~late]
         touched = ontime.groupby(["key", "window_us"], sort=False).agg(
             count=("metric_value", "size"), sum=("metric_value", "sum"), min=("metric_value", "min"),
-            max=("metric_value", "max"), metric=("metric_name", "first"), offset=("offset", "max"),
+            max=("metric_value", "max"), metric=("metric_name", "first"), offset=("offset", "max"), record_us=("record_us", "max"),
         ).reset_index()
         # Open windows come first, so their earlier first metric name wins.
         merged = pd.concat([load(blob), touched[_WINDOW_COLUMNS]], ignore_index=True).groupby(
             ["key", "window_us"], sort=False
         ).agg(count=("count", "sum"), sum=("sum", "sum"), min=("min", "min"), max=("max", "max"),
               metric=("metric", "first")).reset_index()
-        updates = touched[["key", "window_us", "offset"]].merge(merged, on=["key", "window_us"]).assign(
+        updates = touched[["key", "window_us", "offset", "record_us"]].merge(merged, on=["key", "window_us"]).assign(
             kind=KIND_UPDATE, partition=pdf["partition"].iloc[0]
         )
         now = int(running[-1])
         still_open = merged[merged["window_us"].to_numpy(dtype="int64") + size_us + grace_us > now]
-        state.update((now, int(pdf["offset"].iloc[-1]), dump(still_open)))
+        state.update((now, with_offsets(ranges, pdf["offset"].to_numpy(dtype="int64")), dump(still_open)))
         yield pd.concat([aside, updates], ignore_index=True).reindex(columns=_OUT_COLUMNS)
     return step
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 
@@ -60,7 +61,7 @@ def test_two_batches_with_a_replayed_offset_late_and_rejected_records():
     updates = first[first["kind"] == KIND_UPDATE].set_index("window_us")
     assert updates.loc[0, "count"] == 2 and updates.loc[0, "sum"] == 30.0 and updates.loc[0, "metric"] == "cpu"
     assert updates.loc[0, "offset"] == 2 and updates.loc[60 * S, "count"] == 1
-    assert state.value[:2] == (69 * S, 2)
+    assert state.value[0] == 69 * S and np.frombuffer(state.value[1], "int64").tolist() == [0, 3]
     assert _open_windows(state) == [("a", 0, 2), ("a", 60, 1)]
 
     # Offset 2 arrives again and is dropped; a rejected record does not move stream time.
