@@ -12,10 +12,17 @@ compared on their full sets.
   the rest only a prefix, the rarest values, is posted: two documents above the
   threshold must share a value there. A passage found everywhere makes frequent
   values, which are seldom posted.
-- First each document is compared with one other, the smallest under its posted
-  values that occurs most often. That joins large groups of copies with one
-  comparison a document. Then only pairs from different groups are compared, so
-  no group is ever expanded into its pairs, and no link between groups is lost.
+- Under each posted value the smallest set is the hub. All others there are
+  compared with it, which joins large groups of copies with one comparison for
+  each of their hubs.
+- Documents that met at the hubs of one group form a cell. Its core is the
+  shingles that at least half of them hold. All are compared with the document
+  nearest to the core, which joins copies that differ from the hubs in other
+  places.
+- Two documents of a cell with too little of the core can only be linked if they
+  share shingles outside it. They are posted again under the rarest of these,
+  and only those that meet there are compared. Copies edited in different places
+  share none, so no group is expanded into its pairs, and no link is lost.
 
 The match threshold is so low that a pair at the wanted similarity stays below
 it with a chance of less than one in a million.
@@ -120,12 +127,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     posted = stored(_prefixes(shown.select("id", "n", "signature"), needed), "near_duplicates")
     sets = stored(_full_sets(docs, posted.select("id").distinct(), size, key, text), "near_duplicates")
 
-    hubs = posted.groupBy("value").agg(F.min("id").alias("hub"))
-    first = (posted.join(hubs, "value").filter("id <> hub").groupBy("id", "hub").count()
-             .groupBy("id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")))
-    groups = components(_similar(first.select(F.col("id").alias("a"), "b"), sets, percent))
-    others = components(_similar(_between(posted, groups, percent), sets, percent).select(
-        F.col("ga").alias("a"), F.col("gb").alias("b")))
+    links = stored(_linked(_hubs(posted), sets, percent), "near_duplicates")
+    cells = stored(_cells(_hubs(posted), components(links.filter("linked")), sets), "near_duplicates")
+    nearest = stored(cells.groupBy("cell").agg(
+        F.max_by("id", F.struct(2 * F.col("inside") - F.col("n"), "id")).alias("a")), "near_duplicates")
+    central = cells.join(nearest, "cell").select("a", F.col("id").alias("b")).filter("a <> b").distinct()
+    groups = components(links.unionByName(_linked(central, sets, percent)).filter("linked"))
+    pairs = _linked(_between(cells, nearest, groups, percent), sets, percent)
+    others = components(pairs.filter("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")))
 
     joined = groups.select("id", F.col("component").alias("group")).join(
         others.select(F.col("id").alias("group"), "component"), "group", "left").select(
@@ -160,29 +169,74 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int, key: str, text: str)
     return annotate(chosen, "text", "shingles ARRAY<BIGINT>", compute, carry=["id"]).dropDuplicates(["id"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _hubs(posted: DataFrame) -> DataFrame:
+    """(a, b): the smallest sets found under the values of each document b."""
+    hubs = posted.groupBy("value").agg(F.min(F.struct("n", "id")).alias("least"))
+    return (posted.join(hubs, "value").select(F.col("least.id").alias("a"), F.col("id").alias("b"))
+            .filter("a <> b").distinct())
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, ...) and whether their full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("common", common)
-            .filter(F.col("common") * 100 >= (F.size("left") + F.size("right") - F.col("common")) * percent)
-            .drop("left", "right", "common"))
+    return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
+            .withColumn("linked", F.col("common") * 100 >= (F.size("left") + F.size("right") - F.col("common")) * percent)
+            .select(*pairs.columns, "linked"))
+
 
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members (cell, id, ...) of cells with more than one group, and the group of each."""
+    grouped = members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")
+    several = grouped.groupBy("cell").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high")
+    return grouped.join(several.select("cell"), "cell")
 
-def _between(posted: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different groups that share a posted value, with their groups.
 
-    Under each value the largest group is the main one. Only documents outside
-    it look for partners, so a value that one group owns makes no pair.
+def _cells(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(cell, id, n, inside, extra): each member's share of its cell's core, and the other shingles it has in common.
+
+    ``extra`` holds (times, shingle), the rarest first. Shingles that no other
+    member has are left out, for no pair can share them.
+    """
+    members = met.join(groups.withColumnRenamed("id", "a"), "a", "left").select(
+        F.coalesce("component", "a").alias("cell"), F.col("b").alias("id")).distinct()
+    members = stored(_mixed(members, groups).drop("g"), "near_duplicates")
+    held = members.join(sets, "id").select("cell", "id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = (held.groupBy("cell", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
+              .join(members.groupBy("cell").agg(F.count("*").alias("members")), "cell")
+              .select("cell", "shingle", "times", (F.col("times") * 2 >= F.col("members")).alias("core")))
+    return held.join(shared, ["cell", "shingle"]).groupBy("cell", "id", "n").agg(
+        F.count_if("core").alias("inside"),
+        F.array_sort(F.collect_list(F.when(~F.col("core"), F.struct("times", "shingle")))).alias("extra"))
+
+
+def _between(cells: DataFrame, nearest: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a cell from different groups (ga, gb) that may be linked.
+
+    A pair needs a number of common shingles that follows from its sizes. What
+    the core can't supply must come from outside, so each member is posted under
+    as many of its rarest outer shingles as leave fewer than that. Members that
+    the core alone could link are posted under the core, too. Cells whose
+    nearest documents are in one group post together. Under each posting the
+    largest group is the main one, and only members outside it look for partners.
     """
-    rows = posted.join(groups, "id", "left").select("value", "id", "n", F.coalesce("component", "id").alias("g"))
-    sizes = rows.groupBy("value", "g").count()
-    mains = sizes.groupBy("value").agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("kinds"))
-    rows = stored(rows.join(mains.filter("kinds > 1").drop("kinds"), "value"), "near_duplicates")
-    left = rows.filter("g <> main").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
-    right = rows.select("value", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"), "main")
-    close = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-    return (left.join(right, "value").filter("ga <> gb and (gb = main or a < b)").filter(close)
+    mixed = _mixed(cells, groups)
+    least = mixed.groupBy("cell").agg(F.min("n").alias("least"))
+    partner = F.greatest("least", F.ceil(F.col("n") * percent / 100 - 1e-6))
+    needed = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6) - F.col("inside")
+    ranked = mixed.join(least, "cell").withColumn("needed", needed.cast("int"))
+    outer = F.slice("extra", F.lit(1), F.greatest(F.lit(0), F.size("extra") - F.greatest("needed", F.lit(1)) + 1))
+    core = F.when(F.col("needed") <= 0, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    homes = nearest.join(groups.withColumnRenamed("id", "a"), "a", "left").select("cell", F.coalesce("component", "a").alias("home"))
+    postings = F.explode(F.concat(core, F.transform(outer, lambda e: e["shingle"])))
+    rows = ranked.join(homes, "cell").select("home", "id", "n", "g", postings.alias("at")).distinct()
+    place = ["home", "at"]
+    mains = (rows.groupBy(*place, "g").count().groupBy(*place)
+             .agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("kinds")).filter("kinds > 1"))
+    rows = stored(rows.join(mains.drop("kinds"), place), "near_duplicates")
+    left = rows.filter("g <> main").select(*place, F.col("id").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
+    right = rows.select(*place, F.col("id").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"), "main")
+    close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    return (left.join(right, place).filter("ga <> gb and (gb = main or a < b)").filter(close)
             .select("a", "b", "ga", "gb").distinct())
