@@ -186,11 +186,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(*pairs.columns, "linked"))
 
 
-def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members (cell, id, ...) of cells with more than one group, and the group of each."""
-    grouped = members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")
-    several = grouped.groupBy("cell").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high")
-    return grouped.join(several.select("cell"), "cell")
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members (cell, id, ...) and the group ``g`` of each."""
+    return members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")
 
 
 def _cells(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -201,7 +199,9 @@ def _cells(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """
     members = met.join(groups.withColumnRenamed("id", "a"), "a", "left").select(
         F.coalesce("component", "a").alias("cell"), F.col("b").alias("id")).distinct()
-    members = stored(_mixed(members, groups).drop("g"), "near_duplicates")
+    grouped = _grouped(members, groups)
+    several = grouped.groupBy("cell").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high")
+    members = stored(grouped.join(several.select("cell"), "cell").drop("g"), "near_duplicates")
     held = members.join(sets, "id").select("cell", "id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = (held.groupBy("cell", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
               .join(members.groupBy("cell").agg(F.count("*").alias("members")), "cell")
@@ -221,16 +221,18 @@ def _between(cells: DataFrame, nearest: DataFrame, groups: DataFrame, percent: i
     nearest documents are in one group post together. Under each posting the
     largest group is the main one, and only members outside it look for partners.
     """
-    mixed = _mixed(cells, groups)
-    least = mixed.groupBy("cell").agg(F.min("n").alias("least"))
+    grouped = _grouped(cells, groups)
+    homes = nearest.join(groups.withColumnRenamed("id", "a"), "a", "left").select("cell", F.coalesce("component", "a").alias("home"))
+    # All that is known of a cell is in one small table: a single join by cell can split a large cell over tasks.
+    about = stored(grouped.groupBy("cell").agg(F.min("n").alias("least"), F.min("g").alias("low"), F.max("g").alias("high"))
+                   .filter("low < high").join(homes, "cell").select("cell", "least", "home"), "near_duplicates")
     partner = F.greatest("least", F.ceil(F.col("n") * percent / 100 - 1e-6))
     needed = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6) - F.col("inside")
-    ranked = mixed.join(least, "cell").withColumn("needed", needed.cast("int"))
+    ranked = grouped.join(about, "cell").withColumn("needed", needed.cast("int"))
     outer = F.slice("extra", F.lit(1), F.greatest(F.lit(0), F.size("extra") - F.greatest("needed", F.lit(1)) + 1))
     core = F.when(F.col("needed") <= 0, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<bigint>"))
-    homes = nearest.join(groups.withColumnRenamed("id", "a"), "a", "left").select("cell", F.coalesce("component", "a").alias("home"))
     postings = F.explode(F.concat(core, F.transform(outer, lambda e: e["shingle"])))
-    rows = ranked.join(homes, "cell").select("home", "id", "n", "g", postings.alias("at")).distinct()
+    rows = ranked.select("home", "id", "n", "g", postings.alias("at")).distinct()
     place = ["home", "at"]
     mains = (rows.groupBy(*place, "g").count().groupBy(*place)
              .agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("kinds")).filter("kinds > 1"))
