@@ -49,11 +49,13 @@ def with_stream_time(
     time_col: str = "record_ts",
     order_col: str = "offset",
     moves_time: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``stream_time`` to rows already partitioned by :func:`partition_by_position`.
 
     Only rows where ``moves_time`` holds advance stream time (all rows when it
     is omitted); the others are carried along and get the time of their position.
+    ``earlier`` gives the ``clock`` that a ``partition`` had reached before these rows.
     """
     time = F.col(time_col) if moves_time is None else F.when(moves_time, F.col(time_col))
     bucket_max = positioned.groupBy("partition", BUCKET).agg(F.max(time).alias("_bucket_max"))
@@ -65,11 +67,12 @@ def with_stream_time(
         Window.unboundedPreceding, Window.currentRow
     )
     running = positioned.withColumn("_upto", F.max(time).over(upto))
-    return (
-        running.join(prefix, ["partition", BUCKET], "left")
-        .withColumn("stream_time", F.greatest(F.col("_upto"), F.col("_before")))
-        .drop("_upto", "_before")
-    )
+    timed = running.join(prefix, ["partition", BUCKET], "left")
+    reached = [F.col("_upto"), F.col("_before")]
+    if earlier is not None:
+        timed = timed.join(earlier.select("partition", F.col("clock").alias("_clock")), "partition", "left")
+        reached.append(F.col("_clock"))
+    return timed.withColumn("stream_time", F.greatest(*reached)).drop("_upto", "_before", "_clock")
 
 
 def mark_late(
@@ -80,15 +83,17 @@ def mark_late(
     time_col: str = "record_ts",
     dedupe: bool = True,
     accepted_when: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Records with ``window_start``, ``window_end``, ``stream_time`` and ``is_late``.
 
     ``dedupe`` drops copies of a (partition, offset) in the same shuffle. When
     ``accepted_when`` is given, the input may hold rejected records too: they
     travel through the same shuffle, do not move stream time and are never late.
+    ``earlier`` is described at :func:`with_stream_time`.
     """
     positioned = partition_by_position(accepted, bucket_size, dedupe)
-    timed = with_stream_time(positioned, time_col, moves_time=accepted_when)
+    timed = with_stream_time(positioned, time_col, moves_time=accepted_when, earlier=earlier)
     start = window_start(F.col(time_col), size_seconds)
     timed = timed.withColumn("window_start", start).withColumn(
         "window_end", shift_seconds(F.col("window_start"), size_seconds)
