@@ -49,7 +49,6 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
         reader = spark.readStream if streaming else spark.read
         options = {"startingOffsets": "earliest", **source}
         if streaming:
-            # Bounds a micro-batch, and so the per-partition group of the lateness state.
             options.setdefault("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
         else:
             options.pop("maxOffsetsPerTrigger", None)
@@ -66,7 +65,6 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         else:
-            # Bounds a micro-batch, and so the per-partition group of the engine's state.
             reader = reader.option("maxBytesPerTrigger", str(DEFAULT_MAX_BYTES_PER_TRIGGER))
         return reader.parquet(source)
     return spark.read.schema(ENVELOPE).parquet(source)
