@@ -108,3 +108,9 @@ def alert_message(host: Column, metric: Column, avg: Column, threshold: float =
     """``{"type","host","metric","avg","threshold","severity"}`` with two-decimal numbers."""
     return _message({"type": F.lit(ALERT_TYPE), "host": host, "metric": metric, "avg": avg,
                      "threshold": F.lit(float(threshold)), "severity": severity(avg)}, ("avg", "threshold"))
+
+
+def alarm_text(host: Column, avg: Column) -> Column:
+    """The line people read when a window breaches; its average is written as in the alert message."""
+    shown = F.coalesce(round2_decimal(avg).cast("string"), fixed2_text(avg))
+    return F.concat(F.lit("ALARM: Host "), host, F.lit(" breached threshold. Avg CPU: "), shown, F.lit("%"))

@@ -278,6 +278,14 @@ def alert_messages(spark: SparkSession, tables_dir: str, threshold: float = aler
     return spark.read.parquet(path)
 
 
+def breach_alarms(spark: SparkSession, tables_dir: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
+    """The readable alarm line of every breaching window update, with the position of the record that caused it."""
+    host = F.col("group_key")
+    return alerts.breaches(_updates(spark, tables_dir), threshold).select(
+        "partition", "offset", host.alias("host"), alerts.alarm_text(host, F.col("avg")).alias("alarm")
+    )
+
+
 def _setting(value, default):
     # A blank setting falls back to its default.
     if value is None or (isinstance(value, str) and not value.strip()):

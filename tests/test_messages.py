@@ -101,3 +101,12 @@ def test_engine_replay_writes_the_final_alerts(spark, odd_dir, scratch):
     expected = engine.alerts_final(spark, odd_dir).select(written.columns)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
     assert written.count() == summaries.filter("status = 'BREACH'").count() > 0
+
+
+def test_alarms_show_the_average_of_their_alert_message(spark, odd_dir):
+    messages = engine.alert_messages(spark, odd_dir).collect()
+    alarms = {(r.partition, r.offset): r for r in engine.breach_alarms(spark, odd_dir).collect()}
+    assert len(alarms) == len(messages) > 0
+    for m in messages:
+        shown = m.value.split('"avg":')[1].split(",")[0]
+        assert alarms[m.partition, m.offset].alarm == f"ALARM: Host {m.key} breached threshold. Avg CPU: {shown}%"
