@@ -2,19 +2,19 @@
 
 The base is a unigram model with add-one smoothing over all training words. A
 few hidden states, such as the languages and manners of a corpus, change how
-likely the most frequent words are: in a state, a word's unigram probability is
-multiplied by the state's ratio for it. All other words share one ratio, so
-the table of ratios stays small however many distinct words there are, and a
-text's exact probability is its unigram probability times the result of the
-forward recursion over ratios.
+likely each word is: in a state, a word's unigram probability is multiplied by
+the state's ratio for it. A text's probability is its unigram probability times
+the result of the forward recursion over ratios. Words that training never saw
+have the ratio one.
 
 Baum-Welch training sends the ratios to all tasks, which return expected
 counts; Spark sums them over the partitions. Long texts don't slow that down:
 every text is cut into chunks that are worked on side by side, as products of
 transition matrices, and then joined.
 
-Word counts stay distributed. Frequent words, as many as a broadcast may hold,
-are looked up in the tasks; rarer ones are joined by their hash.
+Word counts and ratios stay distributed. Those of frequent words, as many as a
+broadcast may hold, are looked up in the tasks; in every round of training those
+of the rarer ones are joined to the texts that hold them.
 
 A null or empty text consists of its end alone. Repeated rows score alike.
 """
@@ -36,16 +36,20 @@ from fleetpulse.llm.words import NON_SPACE, annotate, as_lists, find_words
 STATES = 6
 ROUNDS = 6
 
-#: Words with ratios of their own, and words whose counts are broadcast.
-FREQUENT = 8192
+#: Words whose counts and ratios are broadcast.
 BROADCAST = 1 << 20
 
+#: Before the first round, words whose hashes end alike have the same random ratios.
+OPENING = 8192
+
 CHUNK = 64
 #: Tokens that a task works on at once.
 TOKENS = 400_000
 
 END = np.uint64(0xE07A1B2C3D4E5F61)
 
+_SUMS = [f"s{k}" for k in range(STATES)]
+
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, each text closed by its end, and each text's first token."""
@@ -73,16 +77,14 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 @dataclass
 class Frequent:
-    """Counts of the words that occur at least ``least`` times, and a class for the most frequent ones."""
+    """Counts of the words that occur at least ``least`` times; a word's class is its place among them."""
 
     words: np.ndarray
     times: np.ndarray
-    kinds: np.ndarray
-    share: np.ndarray
     least: int
 
     @classmethod
-    def of(cls, counts: DataFrame, total: int, room: int = BROADCAST) -> Frequent:
+    def of(cls, counts: DataFrame, room: int = BROADCAST) -> Frequent:
         """The smallest power of two as ``least`` that leaves at most ``room`` words."""
         sizes = dict(counts.groupBy(F.floor(F.log2("times")).alias("power")).count().collect())
         power = max(sizes, default=0) + 1
@@ -94,23 +96,16 @@ class Frequent:
         words = table.column("word").to_numpy().view(np.uint64)
         times = table.column("times").to_numpy()
         order = np.argsort(words)
-        words, times = words[order], times[order]
-        top = np.lexsort((words, -times))[:FREQUENT]
-        kinds = np.full(len(words), FREQUENT, dtype=np.int32)
-        kinds[top] = np.arange(len(top))
-        share = np.zeros(FREQUENT + 1)
-        share[:len(top)] = times[top]
-        share[FREQUENT] = max(1, total - times[top].sum())
-        return cls(words, times, kinds, share / share.sum(), 2 ** power)
+        return cls(words[order], times[order], 2 ** power)
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0: not held) and class of each word."""
+        """Count (0: not held) and class (-1: not held) of each word."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64), np.full(len(hashes), FREQUENT, np.int32)
+            return np.zeros(len(hashes), np.int64), np.full(len(hashes), -1, np.int32)
         found, where = np.unique(hashes, return_inverse=True)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
         held = self.words[at] == found
-        return np.where(held, self.times[at], 0)[where], np.where(held, self.kinds[at], FREQUENT)[where]
+        return np.where(held, self.times[at], 0)[where], np.where(held, at, -1).astype(np.int32)[where]
 
 
 @dataclass
@@ -131,16 +126,38 @@ class Chain:
         """Ratios under which the probabilities of each state sum to one."""
         return ratio / (share @ ratio)
 
+
+@dataclass
+class Model:
+    """The chain with the ratios of the frequent words, and what gives those of the others."""
+
+    chain: Chain
+    total: int
+    #: Expected tokens of each state; before the first round, None.
+    sizes: np.ndarray | None = None
+    opening: np.ndarray | None = None
+
+    @classmethod
+    def initial(cls, share: np.ndarray, words: np.ndarray, total: int) -> Model:
+        """``share`` is that of each group of words whose hashes end alike."""
+        chain = Chain.initial(share)
+        return cls(Chain(chain.start, chain.move, chain.ratio[words % np.uint64(OPENING)]), total, opening=chain.ratio)
+
     @classmethod
-    def from_counts(cls, counts: np.ndarray, share: np.ndarray) -> Chain:
-        """Re-estimates from expected counts: classes by states, then moves, then starts."""
-        cut = len(share) * STATES
-        seen = counts[:cut].reshape(-1, STATES) + 10 * share[:, None]
-        move = counts[cut:cut + STATES ** 2].reshape(STATES, STATES) + 0.1
-        start = counts[cut + STATES ** 2:] + 0.1
-        ratio = seen / np.where(share > 0, share, 1)[:, None]
-        ratio[share == 0] = 1
-        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), cls._scaled(ratio, share))
+    def from_counts(cls, seen: np.ndarray, times: np.ndarray, rest: np.ndarray, total: int) -> Model:
+        """Re-estimates from the frequent words' expected counts; ``rest`` holds moves, starts and the states' tokens."""
+        move, start = rest[:STATES] + 0.1, rest[STATES] + 0.1
+        model = cls(Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), seen), total, rest[STATES + 1])
+        model.chain.ratio = model.ratios(seen, times)
+        return model
+
+    def ratios(self, seen: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Ratios of words from their expected counts in each state; ten more tokens a state are spread like all words.
+
+        The one that smoothing adds to each count is shared by the states in proportion to their tokens.
+        """
+        times = times[:, None]
+        return ((seen * self.total + 10 * times) / (self.sizes + 10) + 1) / (times + 1)
 
 
 class Chunks:
@@ -156,27 +173,37 @@ class Chunks:
         self.order = np.argsort(-length, kind="stable")
         self.starts, length = starts[self.order], length[self.order]
         self.live = [int(np.searchsorted(-length, -t, side="left")) for t in range(CHUNK)]
-        self.kinds, self.per_doc = kinds, per_doc
+        self.steps = np.concatenate([[0], np.cumsum(self.live)])
+        self.tokens = np.concatenate([self.starts[:n] + t for t, n in enumerate(self.live)])
+        self.kinds, self.per_doc = kinds[self.tokens], per_doc
         self.docs = np.argsort(-per_doc, kind="stable")
 
-    def at(self, t: int) -> np.ndarray:
-        return self.kinds[self.starts[:self.live[t]] + t]
+    def at(self, t: int) -> slice:
+        """Where the tokens at place ``t`` of all chunks are in ``kinds``."""
+        return slice(self.steps[t], self.steps[t + 1])
+
+    def weights(self, chain: Chain) -> np.ndarray:
+        """The ratios of all tokens (state, token), in the order of ``kinds``."""
+        return np.ascontiguousarray(chain.ratio[self.kinds].T)
 
-    def products(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
+    def products(self, chain: Chain, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's matrix from the state before it to the state at its end, and the logarithm of its scale."""
-        out = np.broadcast_to(np.eye(STATES, dtype=chain.move.dtype), (len(self.starts), STATES, STATES)).copy()
-        scale = np.zeros(len(out))
+        weights = self.weights(chain) if weights is None else weights
+        out = np.repeat(np.eye(STATES, dtype=chain.move.dtype)[:, :, None], len(self.starts), axis=2)
+        scale = np.zeros(len(self.starts))
         for t in range(CHUNK):
             n = self.live[t]
             if not n:
                 break
-            out[:n] = (out[:n].reshape(-1, STATES) @ chain.move).reshape(n, STATES, STATES)
-            out[:n] *= chain.ratio[self.at(t)][:, None, :]
-            if t % 8 == 7 or t == CHUNK - 1:
-                size = out[:n].max(axis=(1, 2))
-                out[:n] /= size[:, None, None]
+            new = np.matmul(chain.move.T, out[:, :, :n])
+            new *= weights[:, self.at(t)]
+            if t % 2 or t == CHUNK - 1:
+                size = new.max(axis=(0, 1))
+                new /= size
                 scale[:n] += np.log(size)
-        placed, logs = np.empty_like(out), np.empty_like(scale)
+            out[:, :, :n] = new
+        out = out.transpose(2, 0, 1)
+        placed, logs = np.empty(out.shape, out.dtype), np.empty_like(scale)
         placed[self.order], logs[self.order] = out, scale
         return placed, logs
 
@@ -208,75 +235,138 @@ class Chunks:
         return after
 
     def expected(self, chain: Chain) -> np.ndarray:
-        """Expected counts, laid out as ``Chain.from_counts`` takes them."""
+        """Expected counts: classes by states, then moves, then starts."""
         # Expected counts don't need double precision, and the matrix products are most of the work.
         single = Chain(*(x.astype(np.float32) for x in (chain.start, chain.move, chain.ratio)))
-        products, logs = self.products(single)
+        weights = self.weights(single)
+        products, logs = self.products(single, weights)
         before, _ = self.forward(chain, products, logs)
-        after = self.backward(products)[self.order]
-        state = before[self.order]
+        after, state = (np.ascontiguousarray(x[self.order].T, dtype=np.float32) for x in (self.backward(products), before))
         path = [state]
         for t in range(CHUNK):
-            n = self.live[t]
-            state = (state[:n] @ chain.move) * chain.ratio[self.at(t)]
-            state /= state.sum(axis=1, keepdims=True)
+            state = (single.move.T @ state[:, :self.live[t]]) * weights[:, self.at(t)]
+            state /= state.sum(axis=0)
             path.append(state)
-        seen = np.zeros((STATES, len(chain.ratio)))
+        here = np.empty_like(weights)
         moves = np.zeros((STATES, STATES))
         for t in range(CHUNK - 1, -1, -1):
-            n, kinds = self.live[t], self.at(t)
+            n, at = self.live[t], self.at(t)
             if not n:
                 continue
-            here = path[t + 1] * after[:n]
-            here /= here.sum(axis=1, keepdims=True)
-            for s in range(STATES):
-                seen[s] += np.bincount(kinds, here[:, s], minlength=seen.shape[1])
-            onward = chain.ratio[kinds] * after[:n]
-            weight = onward @ chain.move.T
-            norm = (path[t][:n] * weight).sum(axis=1, keepdims=True)
-            moves += (path[t][:n] / norm).T @ onward * chain.move
-            after[:n] = weight / weight.sum(axis=1, keepdims=True)
+            both = path[t + 1] * after[:, :n]
+            here[:, at] = both / both.sum(axis=0)
+            onward = weights[:, at] * after[:, :n]
+            weight = single.move @ onward
+            past = path[t][:, :n]
+            moves += (past / (past * weight).sum(axis=0)) @ onward.T * chain.move
+            after[:, :n] = weight / weight.sum(axis=0)
+        seen = np.stack([np.bincount(self.kinds, row, minlength=len(chain.ratio)) for row in here], axis=1)
+        after = after.T
         opening = self.doc_first[:-1][self.per_doc > 0]
         placed = np.empty_like(after)
         placed[self.order] = after
         start = before[opening] * placed[opening]
         start = (start / start.sum(axis=1, keepdims=True)).sum(axis=0)
-        return np.concatenate([seen.T.ravel(), moves.ravel(), start])
+        return np.concatenate([seen.ravel(), moves.ravel(), start])
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
-    """Groups of rows with a bounded number of tokens, with their class sequences."""
-    for batch in batches:
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(column)).to_numpy())])
-        at = 0
-        while at < batch.num_rows:
-            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + TOKENS, side="right")) - 1)
-            part = batch.slice(at, stop - at)
-            yield part, Chunks(part.column(column).flatten().to_numpy(), ends[at:stop + 1] - ends[at])
-            at = stop
+@dataclass
+class Sequences:
+    """Texts as classes of frequent words and hashes of the others, with what is known of the latter."""
 
+    kinds: np.ndarray
+    first: np.ndarray
+    rare: np.ndarray
+    known: pa.StructArray | None
 
-def train(sequences: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> Chain:
-    """Baum-Welch over all rows of ``sequences`` (kinds ARRAY<INT>)."""
-    chain, context = Chain.initial(share), sequences.sparkSession.sparkContext
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+        """Groups of rows with a bounded number of tokens."""
+        for batch in batches:
+            kinds, rare, known = (batch.column(name) for name in ("kinds", "rare", "looked"))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(kinds).to_numpy())])
+            at = 0
+            while at < batch.num_rows:
+                stop = max(at + 1, int(np.searchsorted(ends, ends[at] + TOKENS, side="right")) - 1)
+                own = slice(at, stop)
+                yield batch.slice(at, stop - at), cls(
+                    kinds[own].flatten().to_numpy(), ends[at:stop + 1] - ends[at],
+                    rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten())
+                at = stop
+
+    def ratios(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
+        """The ratios of each token, and how often training saw each of the rare ones."""
+        words, where = np.unique(self.rare, return_inverse=True)
+        times, ratio = np.zeros(len(words), np.int64), np.ones((len(words), STATES))
+        if model.opening is not None:
+            ratio = model.opening[words % np.uint64(OPENING)]
+        elif len(self.known):
+            at = np.searchsorted(words, self.known.field("word").to_numpy().view(np.uint64))
+            times[at] = self.known.field("times").to_numpy()
+            ratio[at] = model.ratios(np.stack([self.known.field(k).to_numpy() for k in _SUMS], axis=1), times[at])
+        out = np.empty((len(self.kinds), STATES))
+        held = self.kinds >= 0
+        out[held], out[~held] = model.chain.ratio[self.kinds[held]], ratio[where]
+        return out, times[where]
+
+    def chunks(self) -> Chunks:
+        """Every token is a class of its own."""
+        return Chunks(np.arange(len(self.kinds)), self.first)
+
+
+def _looked_up(rows: DataFrame, learned: DataFrame | None) -> DataFrame:
+    """``rows`` with ``looked``: what ``learned`` holds of their rare words."""
+    kind = f"ARRAY<STRUCT<word: BIGINT, times: BIGINT, {', '.join(f'{k}: DOUBLE' for k in _SUMS)}>>"
+    if learned is None:
+        return rows.withColumn("looked", F.array().cast(kind))
+    found = (rows.select("__row", F.explode(F.array_distinct("rare")).alias("word")).join(learned, "word")
+             .groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked")))
+    return rows.join(found, "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
+
+
+def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int,
+          rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
+    """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and the expected counts of rare words if there are any."""
+    model, context = Model.initial(share, frequent.words, total), rows.sparkSession.sparkContext
+    size, learned = len(frequent.words), None
+    names = ["held", "word", *_SUMS]
     for _ in range(rounds):
-        shared = context.broadcast(chain)
+        shared = context.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for _, chunks in _sequences(batches, 0):
-                total = total + chunks.expected(shared.value)
-            cells = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(np.atleast_1d(total)[cells])],
-                                             names=["cell", "value"])
-
-        sums = sequences.select("kinds").mapInArrow(count, "cell INT, value DOUBLE").groupBy("cell").agg(
-            F.sum("value").alias("value")).toArrow()
-        counts = np.zeros((len(share) + STATES + 1) * STATES)
-        counts[sums.column("cell").to_numpy()] = sums.column("value").to_numpy()
-        chain = Chain.from_counts(counts, share)
+            def table(held: bool, words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), held)), pa.array(words, pa.int64()),
+                                                   *(pa.array(np.ascontiguousarray(x)) for x in sums.T)], names=names)
+
+            sums = np.zeros((size + STATES + 2, STATES))  # frequent words, moves, starts, and tokens of each state
+            for _, texts in Sequences.read(batches):
+                ratio, _ = texts.ratios(shared.value)
+                chain = shared.value.chain
+                counts = texts.chunks().expected(Chain(chain.start, chain.move, ratio)).reshape(-1, STATES)
+                seen, held = counts[:len(ratio)], texts.kinds >= 0
+                for k in range(STATES):
+                    sums[:size, k] += np.bincount(texts.kinds[held], seen[held, k], minlength=size)
+                sums[size:-1] += counts[len(ratio):]
+                sums[-1] += seen.sum(axis=0)
+                if len(texts.rare):
+                    yield table(False, texts.rare.view(np.int64), seen[~held])
+            found = np.flatnonzero(sums.any(axis=1))
+            yield table(True, found, sums[found])
+
+        counted = _looked_up(rows, learned).select("kinds", "rare", "looked").mapInArrow(
+            count, f"held BOOLEAN, word BIGINT, {', '.join(f'{k} DOUBLE' for k in _SUMS)}")
+        if frequent.least > 1:
+            counted = counted.persist()
+        added = [F.sum(k).alias(k) for k in _SUMS]
+        found = counted.filter("held").groupBy("word").agg(*added).toArrow()
+        sums = np.zeros((size + STATES + 2, STATES))
+        sums[found.column("word").to_numpy()] = np.stack([found.column(k).to_numpy() for k in _SUMS], axis=1)
+        model = Model.from_counts(sums[:size], frequent.times, sums[size:], total)
         shared.unpersist()
-    return chain
+        if frequent.least > 1:
+            learned = counted.filter("not held").groupBy("word").agg(F.count("*").alias("times"), *added).checkpoint()
+            counted.unpersist()
+    return model, learned
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id",), room: int = BROADCAST,
@@ -290,7 +380,10 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
     context = docs.sparkSession.sparkContext
     counts = word_counts(docs.filter(training).select(text), text)
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    frequent = Frequent.of(counts, total, room)
+    share = np.ones(OPENING)
+    for group, times in counts.groupBy(F.col("word").bitwiseAND(OPENING - 1)).agg(F.sum("times")).collect():
+        share[group] += times
+    frequent = Frequent.of(counts, room)
     held = context.broadcast(frequent)
 
     def read(texts: pa.Array):
@@ -307,22 +400,25 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
                        F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__read"))
     rows = stored(annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds ARRAY<INT>, "
                            "rare ARRAY<BIGINT>", read, carry=[*carry, "__train", "__row"]), "language_model")
-    chain = context.broadcast(train(rows.filter("__train"), frequent.share, rounds))
+    model, learned = train(rows.filter("__train").select("__row", "kinds", "rare"), frequent, share / share.sum(), total, rounds)
+    shared = context.broadcast(model)
 
-    found = (rows.select("__row", F.explode("rare").alias("word"))
-             .join(counts.filter(F.col("times") < frequent.least), "word")
-             .groupBy("__row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs")))
-    kept = rows.select(*carry, "__row", "n_tokens", "known", "logs", "kinds")
-    place = len(kept.columns) - 1
-    schema = kept.drop("kinds").withColumn("gain", F.lit(0.0)).schema
+    kept = [*carry, "n_tokens", "known", "logs"]
+    schema = rows.select(*kept).withColumn("gain", F.lit(0.0)).schema
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, chunks in _sequences(batches, place):
-            _, logs = chunks.forward(chain.value, *chunks.products(chain.value))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(logs / np.log(10))], names=schema.names)
-
-    base = (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-            - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1))))
-    return kept.mapInArrow(gain, schema).join(found, "__row", "left").select(
-        *carry, "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        for part, texts in Sequences.read(batches):
+            ratio, times = texts.ratios(shared.value)
+            chain, chunks = shared.value.chain, texts.chunks()
+            chain = Chain(chain.start, chain.move, ratio)
+            _, logs = chunks.forward(chain, *chunks.products(chain))
+            owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("rare")).to_numpy())
+            known = part.column("known").to_numpy() + np.bincount(owner[times > 0], minlength=part.num_rows)
+            base = part.column("logs").to_numpy() + np.bincount(owner, np.log10(times + 1.0), minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays([*part.columns[:len(carry) + 1], pa.array(known), pa.array(base),
+                                              pa.array(logs / np.log(10))], names=schema.names)
+
+    scored = _looked_up(rows.drop("__train"), learned).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
+    return scored.select(*carry, "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                         base.alias("base_score"), (base + F.col("gain")).alias("score"))

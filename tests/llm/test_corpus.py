@@ -136,7 +136,7 @@ def test_top_k_equals_brute_force(spark):
 
 def test_markov_chain_equals_enumeration():
     rng = np.random.default_rng(6)
-    share = rng.dirichlet(np.ones(markov.FREQUENT + 1))
+    share = rng.dirichlet(np.ones(8193))
     chain = markov.Chain.initial(share)
     kinds, first = rng.integers(0, 50, 200), np.array([0, 1, 130, 200])
     chunks = markov.Chunks(kinds, first)
@@ -161,6 +161,22 @@ def test_base_score_joins_rare_words(spark):
     assert last.base_score == pytest.approx(np.log10([3, 1, 1, 7]).sum() - 4 * np.log10(total + kinds + 1))
 
 
+def test_rare_words_have_ratios_of_their_own(spark):
+    rng = random.Random(9)
+    common = [f"w{n}" for n in range(8200)]  # each more frequent than any word of the two topics
+    topics = [[f"{topic}{n}" for n in range(60)] for topic in "xy"]
+    texts = [" ".join(rng.sample(common, len(common))) for _ in range(25)]
+    texts += [" ".join(rng.choices(topics[n % 2], k=40)) for n in range(50)]
+    pure, mixed = " ".join(topics[0][:40]), " ".join(a + " " + b for a, b in zip(topics[0][:20], topics[1]))
+    docs = frame(spark, [pure, mixed, *texts, *ODD[:5]])
+    whole, joined = (markov.score(docs, F.col("doc_id") > 1, room=room).orderBy("doc_id").collect()
+                     for room in (markov.BROADCAST, 20))
+    gains = [r.score - r.base_score for r in whole[:2]]
+    assert gains[0] > gains[1] + 1
+    for a, b in zip(whole, joined):
+        assert a[:4] == b[:4] and (a.base_score, a.score) == pytest.approx((b.base_score, b.score), rel=1e-3)
+
+
 def test_near_duplicates(spark):
     rng = random.Random(7)
     base = prose(rng, 200, 10 ** 6).split()
