@@ -152,6 +152,16 @@ def test_markov_chain_equals_enumeration():
     assert counts[:cut].sum() == pytest.approx(200, rel=1e-4) and counts[cut + markov.STATES ** 2:].sum() == pytest.approx(3, rel=1e-4)
 
 
+def test_word_probabilities_of_each_state_sum_to_one():
+    rng = np.random.default_rng(11)
+    times = np.array([50, 7, 1, 1, 1])
+    seen = rng.dirichlet(np.ones(markov.STATES), len(times)) * times[:, None]
+    rest = np.vstack([np.ones((markov.STATES + 1, markov.STATES)), seen.sum(axis=0)])
+    model = markov.Model.from_counts(seen, times, rest, times.sum())
+    smoothed = np.array([*(times + 1), 1]) / (times.sum() + len(times) + 1)  # the last is any unseen word, with ratio one
+    assert smoothed @ np.vstack([model.chain.ratio, np.ones(markov.STATES)]) == pytest.approx(np.ones(markov.STATES))
+
+
 def test_base_score_joins_rare_words(spark):
     docs = frame(spark, [*ODD[:5], "a a b", "a c unseen"]).withColumn("train", F.col("doc_id") < 6)
     rows = markov.score(docs, F.col("train"), room=1, rounds=1).orderBy("doc_id").collect()
