@@ -10,7 +10,8 @@ The set is broadcast in blocks of bounded size, so a test collection of any
 size works: each further block is one more pass over the documents.
 
 Null and empty texts have no words and are never contaminated; items without
-words match nothing. Repeated items and documents are treated one by one.
+words match nothing. Passages of items without an id count like all others, but
+the list of found items leaves them out. Repeated items and documents are treated one by one.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class Index:
     size: np.ndarray
     owner: np.ndarray
     words: Words
-    names: list[str]
+    names: list[str | None]
     filter: np.ndarray
 
     @classmethod
@@ -60,7 +61,7 @@ class Index:
         marks = np.zeros(1 << 20, dtype=bool)
         marks[(hashes >> np.uint64(44)).astype(np.int64)] = True
         at = at[order]
-        return cls(hashes[order], at, size[order], owners[at], words, [str(x) for x in names], marks)
+        return cls(hashes[order], at, size[order], owners[at], words, names, marks)
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(first word in the texts, words, item) of every verified occurrence of a window."""
@@ -84,7 +85,7 @@ def _plain(words: Words, start: int, length: int) -> bytes:
 def _blocks(items: DataFrame, item: str, text: str) -> list[DataFrame]:
     """The items split by a hash so that each part's text fits one broadcast."""
     rows = items.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).filter(
-        F.col("item").isNotNull() & F.col("text").isNotNull())
+        F.col("text").isNotNull())
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // BLOCK_BYTES) or 1
     if parts == 1:
@@ -118,7 +119,7 @@ def find(docs: DataFrame, items: DataFrame, item: str = "item_id", item_text: st
             hit = np.flatnonzero(np.cumsum(marked[:-1]) > 0)
             doc = np.searchsorted(words.first, hit, side="right") - 1
             return [words.counts, as_lists(hit - words.first[doc], np.bincount(doc, minlength=len(texts)), pa.int32()),
-                    [sorted(x) for x in seen]]
+                    [sorted(x - {None}) for x in seen]]
 
         if len(blocks) == 1:
             return annotate(docs, text, fields, compute, carry)

@@ -80,6 +80,12 @@ def test_decontamination_hits(spark, monkeypatch):
     assert decontaminate.remove_spans(docs, items).filter("doc_id = 8").first().text == "x , y"
 
 
+def test_items_without_an_id_count(spark):
+    items = spark.createDataFrame([(None, "made up passage"), (1, "another one")], "item_id INT, text STRING")
+    rows = decontaminate.find(frame(spark, ["a made up passage", "another one"]), items).orderBy("doc_id").collect()
+    assert [(r.hit_words, r["items"]) for r in rows] == [([1, 2, 3], []), ([0, 1], ["1"])]
+
+
 def test_personal_data_patterns_and_repeats(spark):
     text = "é mail a.b@c.org, 10.0.0.256 10.0.0.1 call +1 (555) 010-9999 card 4111 1111 1111 1111 no 4111 1111 1111 1112"
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.pattern_spans(text)]
