@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (decontaminate, language, markov, neardup, pieces, pii, quality, topk, toxicity, warc,
-                            words)
+from fleetpulse.llm import (decontaminate, examples, language, markov, neardup, pieces, pii, quality, topk, toxicity,
+                            warc, words)
 from fleetpulse.llm.components import components
 
 ODD = [None, "", " ", "\n\n", "é", "a" * 50_000, "the same words again", "the same words again"]
@@ -64,6 +64,11 @@ def test_language_by_nearest_centroid(spark):
     assert [r.nearest for r in rows[8:10]] == ["en", "de"] and rows[0].rejected and rows[10].rejected
 
 
+def test_every_label_keeps_an_example(spark):
+    rows = spark.range(6000).select("id", (F.col("id") % 1500).cast("string").alias("lang"))
+    assert examples.thin(rows, "id", "lang", 1, per_label=True).select("lang").distinct().count() == 1500
+
+
 def test_decontamination_hits(spark, monkeypatch):
     rng = random.Random(3)
     item = prose(rng, 20, 10 ** 6)
