@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, language, markov, neardup, pieces, pii, quality, topk, toxicity, warc
-from fleetpulse.llm.examples import labelled, thin
+from fleetpulse.llm.examples import SAMPLE_CHARS, labelled, thin
 from fleetpulse.llm.words import fold
 
 #: Labelled documents that a classifier is fitted on.
@@ -75,7 +75,9 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     known = docs.filter((fold("doc_id", 4) != 2) & F.col("text").isNotNull()).select("doc_id", "lang")
     chosen = F.broadcast(thin(known, "doc_id", "lang", LANGUAGE_EXAMPLES, per_label=True))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "lang").toArrow()
+    # The start of a long text shows its language; leaving the text out could lose a language of long texts.
+    starts = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    rows = starts.join(chosen, "doc_id").select("text", "lang").toArrow()
     model = language.fit(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
     lettered = docs.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return language.predict(lettered, model, carry=["doc_id", "has_letter"]).select(

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (decontaminate, examples, language, markov, neardup, pieces, pii, quality, topk, toxicity,
-                            warc, words)
+from fleetpulse.llm import (decontaminate, examples, language, markov, neardup, pieces, pii, quality, queries, topk,
+                            toxicity, warc, words)
 from fleetpulse.llm.components import components
 
 ODD = [None, "", " ", "\n\n", "é", "a" * 50_000, "the same words again", "the same words again"]
@@ -69,6 +69,16 @@ def test_every_label_keeps_an_example(spark):
     assert examples.thin(rows, "id", "lang", 1, per_label=True).select("lang").distinct().count() == 1500
 
 
+def test_language_training_texts_are_bounded(spark, scratch, monkeypatch):
+    long = "the cat and the dog " * 5000
+    docs = spark.createDataFrame([(n, long, "en") for n in range(20)], "doc_id BIGINT, text STRING, lang STRING")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    seen, fit = [], language.fit
+    monkeypatch.setattr(language, "fit", lambda texts, names: seen.extend(texts.to_pylist()) or fit(texts, names))
+    assert {r.lang_pred for r in queries.document_language(spark, scratch).collect()} == {"en"}
+    assert {len(t) for t in seen} == {examples.SAMPLE_CHARS}
+
+
 def test_decontamination_hits(spark, monkeypatch):
     rng = random.Random(3)
     item = prose(rng, 20, 10 ** 6)
