@@ -44,6 +44,7 @@ _TOKEN = re.compile(r"\S+")
 _MARK = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _NOT_CORE = re.compile(r"[\W_]+")
+_RUN = re.compile(r"(.)\1+", re.DOTALL)
 _SHAPE = {**{ord(c): "9" for c in "0123456789"}, **{c: "a" for c in [*range(65, 91), *range(97, 123)]}}
 
 _HAS = np.zeros(256, dtype=bool)
@@ -118,8 +119,13 @@ class Field:
 
 
 def _shape(token: str, place: int) -> int:
-    """A bucket for the token's pattern of digits, letters and signs; edge punctuation of plain words is ignored."""
-    short = token[:24].translate(_SHAPE)
+    """A bucket for the token's pattern of digits, letters and signs; edge punctuation of plain words is ignored.
+
+    In tokens of more than 24 characters the lengths of runs don't count.
+    """
+    short = token.translate(_SHAPE)
+    if len(short) > 24:
+        short = _RUN.sub(r"\1\1", short)
     if place and "9" not in short:
         short = "a" if short else ""
     return crc32(f"{place}{short}".encode("utf-8", "replace")) % SHAPES

@@ -112,6 +112,12 @@ def test_personal_data_patterns_and_repeats(spark):
     assert rows[9].text == "pay <card> now 3"  # a typing error that the check digit gives away
 
 
+def test_long_tokens_differ_by_their_ends():
+    start = "abcdefghijklmnopqrstuvwxyz"
+    address, other, name = (pii._shape(start + end, 0) for end in ("12@example,org", "34567@sample,com", "1-77-x"))
+    assert address == other != name
+
+
 def test_repeated_tokens_get_one_label():
     model = pii.Model(unary=np.zeros((pii.SHAPES, pii.LABELS)), skip=3.0)
     graph = pii.Field()
