@@ -12,7 +12,7 @@ best of all shards are merged by a ranked window, which keeps k rows a query.
 
 Vectors that are null, empty or hold a null or non-finite component take no
 part, nor do rows without an id. Shorter vectors count as padded with zeros.
-Components beyond 2^31 in size are set to that limit.
+Scores are exact for components of any size; one that doesn't fit 64 bits is an error.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.stored import stored
@@ -81,7 +81,7 @@ def _common_width(a: np.ndarray, width: int) -> np.ndarray:
 
 
 def _integers(a: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64).astype(object)
+    return np.frompyfunc(int, 1, 1)(a)
 
 
 def search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks: list, k: int) -> list[tuple[int, int, int]]:
@@ -92,14 +92,17 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks: list, k: i
     high, low = np.stack([b[2] for b in blocks]), np.stack([b[3] for b in blocks])
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     largest = np.abs(queries).max(initial=0) * max(np.abs(high).max(initial=0), np.abs(low).max(initial=0)) * width
+    if not np.isfinite(largest):
+        raise ValueError("vector components are too large for a 64-bit score")
     exact = largest < 2 ** 53  # doubles hold every sum exactly; beyond that, use Python's integers
+    slack = 0 if exact else largest * 1e-9
     order = np.argsort(-bounds, axis=1, kind="stable")
     best: list[list[tuple]] = [[] for _ in queries]
-    kth, live = np.full(len(queries), -np.inf), np.arange(len(queries))
+    kth, live = np.full(len(queries), -np.inf, dtype=float if exact else object), np.arange(len(queries))
     for turn in range(len(blocks)):
         at = order[live, turn]
         ahead = bounds[live, at]
-        keep = ahead + np.abs(ahead) * 1e-9 >= kth[live]
+        keep = ahead + slack >= kth[live]
         live, at = live[keep], at[keep]
         if not len(live):
             break
@@ -116,6 +119,8 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks: list, k: i
                 best[row] = sorted(found)[:k]
                 if len(best[row]) == k:
                     kth[row] = -best[row][-1][0]
+    if any(not -2 ** 63 <= -score < 2 ** 63 for found in best for score, _ in found):
+        raise ValueError("a score doesn't fit 64 bits; scale the vectors down")
     return [(int(q), name, -score) for q, found in zip(query_ids, best) for score, name in found]
 
 
@@ -125,9 +130,11 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id", vector:
 
     Components are compared as ``floor(scale * x)``, so scores are exact integers.
     """
-    limit = float(2 ** 31)
-    whole = F.transform(F.col(vector), lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale).cast("double"),
-                                                                    F.lit(limit)), F.lit(-limit)))
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0 ** 53, F.floor(scaled).cast("double")).otherwise(scaled)  # larger ones are whole
+
+    whole = F.transform(F.col(vector), floor)
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.filter(F.col(key).isNotNull() & (F.size(vector) > 0) & usable)
     shape = [F.col(key).cast("long").alias("id"), whole.alias("row")]

@@ -161,6 +161,14 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_of_large_components(spark):
+    rows = spark.createDataFrame([(0, [1.0]), (1, [2.0 ** 25]), (2, [2.0 ** 26]), (3, [2.0 ** 40])], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = topk.top_k(rows, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 2 ** 56), (2, 2 ** 42), (1, 2 ** 41)]
+    with pytest.raises(ValueError, match="64 bits"):
+        topk.search_blocks(np.array([0]), np.array([[2.0 ** 40]]), [(np.array([1]), np.array([[2.0 ** 40]]), *[np.array([2.0 ** 40])] * 2)], 1)
+
+
 def test_markov_chain_equals_enumeration():
     rng = np.random.default_rng(6)
     share = rng.dirichlet(np.ones(8193))
