@@ -37,7 +37,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import components
@@ -217,28 +217,43 @@ def _between(cells: DataFrame, nearest: DataFrame, groups: DataFrame, percent: i
     A pair needs a number of common shingles that follows from its sizes. What
     the core can't supply must come from outside, so each member is posted under
     as many of its rarest outer shingles as leave fewer than that. Members that
-    the core alone could link are posted under the core, too. Cells whose
-    nearest documents are in one group post together. Under each posting the
-    largest group is the main one, and only members outside it look for partners.
+    the core alone could link are posted under the core, too.
+
+    The smaller document of a pair needs a larger part of its shingles in common
+    than the larger one does. Each member is posted once for either role, and
+    only different roles meet. So a few short documents, which the core could link
+    with all longer ones, don't make the longer ones meet each other.
+
+    Cells whose nearest documents are in one group post together. Under each
+    posting the largest group is the main one, and only members outside it look
+    for partners.
     """
     grouped = _grouped(cells, groups)
     homes = nearest.join(groups.withColumnRenamed("id", "a"), "a", "left").select("cell", F.coalesce("component", "a").alias("home"))
     # All that is known of a cell is in one small table: a single join by cell can split a large cell over tasks.
     about = stored(grouped.groupBy("cell").agg(F.min("n").alias("least"), F.min("g").alias("low"), F.max("g").alias("high"))
                    .filter("low < high").join(homes, "cell").select("cell", "least", "home"), "near_duplicates")
-    partner = F.greatest("least", F.ceil(F.col("n") * percent / 100 - 1e-6))
-    needed = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6) - F.col("inside")
-    ranked = grouped.join(about, "cell").withColumn("needed", needed.cast("int"))
-    outer = F.slice("extra", F.lit(1), F.greatest(F.lit(0), F.size("extra") - F.greatest("needed", F.lit(1)) + 1))
-    core = F.when(F.col("needed") <= 0, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<bigint>"))
-    postings = F.explode(F.concat(core, F.transform(outer, lambda e: e["shingle"])))
-    rows = ranked.select("home", "id", "n", "g", postings.alias("at")).distinct()
+
+    def postings(larger: bool, partner: Column) -> Column:
+        """The places of a member in one role; ``partner`` is the smallest size that the other document can have."""
+        needed = (F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6) - F.col("inside")).cast("int")
+        outer = F.slice("extra", F.lit(1), F.greatest(F.lit(0), F.size("extra") - F.greatest(needed, F.lit(1)) + 1))
+        core = F.when(needed <= 0, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(F.concat(core, F.transform(outer, lambda e: e["shingle"])),
+                           lambda at: F.struct(F.lit(larger).alias("larger"), at.alias("at")))
+
+    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100 - 1e-6))
+    both = F.explode(F.concat(postings(False, F.col("n")), postings(True, smallest)))
+    rows = grouped.join(about, "cell").select("home", "id", "n", "g", both.alias("p")).select(
+        "home", "id", "n", "g", "p.larger", "p.at").distinct()
     place = ["home", "at"]
     mains = (rows.groupBy(*place, "g").count().groupBy(*place)
              .agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("kinds")).filter("kinds > 1"))
     rows = stored(rows.join(mains.drop("kinds"), place), "near_duplicates")
-    left = rows.filter("g <> main").select(*place, F.col("id").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
-    right = rows.select(*place, F.col("id").alias("b"), F.col("n").alias("nb"), F.col("g").alias("gb"), "main")
+    left = rows.filter("g <> main").select(*place, "larger", F.col("id").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"))
+    right = rows.select(*place, (~F.col("larger")).alias("larger"), F.col("id").alias("b"), F.col("n").alias("nb"),
+                        F.col("g").alias("gb"), "main")
+    ordered = F.col("larger") == (F.struct("na", "a") > F.struct("nb", "b"))
     close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return (left.join(right, place).filter("ga <> gb and (gb = main or a < b)").filter(close)
+    return (left.join(right, [*place, "larger"]).filter("ga <> gb and (gb = main or not larger)").filter(ordered & close)
             .select("a", "b", "ga", "gb").distinct())

@@ -233,6 +233,34 @@ def test_near_duplicates(spark):
     assert {k for k, r in rows.items() if not r.kept} == {7, 9, 10}
 
 
+def test_short_excerpts_do_not_pair_all_pages_of_a_template(spark):
+    # 60 pages share 85 of their 100 shingles, which links none; two excerpts lie wholly in the shared part.
+    members = [(0, k, 100, 85, []) for k in range(60)] + [(0, k, 80, 80, []) for k in (60, 61)]
+    cells = spark.createDataFrame(members, "cell BIGINT, id BIGINT, n INT, inside BIGINT, "
+                                           "extra ARRAY<STRUCT<times: BIGINT, shingle: BIGINT>>")
+    nearest, groups = spark.createDataFrame([(0, 60)], "cell BIGINT, a BIGINT"), spark.createDataFrame([], "id BIGINT, component BIGINT")
+    pairs = {frozenset((r.a, r.b)) for r in neardup._between(cells, nearest, groups, 80).collect()}
+    assert pairs == {frozenset((a, b)) for a in (60, 61) for b in range(62) if a != b}
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rng = random.Random(10)
+    base, texts = prose(rng, 120, 10 ** 6).split(), []
+    for _ in range(90):
+        start = rng.randrange(12)
+        words = base[start:start + rng.randrange(80, 121)]
+        for at in rng.sample(range(len(words)), rng.randrange(5)):
+            words[at] = f"new{rng.randrange(6)}"
+        texts.append(" ".join(words))
+    sets = [set(neardup.shingle_sets(pa.array([t]), 4)[0].tolist()) for t in texts]
+    lowest = list(range(len(texts)))
+    for _ in texts:
+        for a, one in enumerate(sets):
+            lowest[a] = min(lowest[b] for b, other in enumerate(sets) if len(one & other) * 100 >= len(one | other) * 80)
+    found = neardup.near_duplicates(frame(spark, texts), size=4).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == lowest and 1 < len(set(lowest)) < 80
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 80), (80, 80)], "a BIGINT, b BIGINT")
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(41)} | {(80, 80), (90, 80)}
