@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontaminate, language, markov, neardup, pieces, pii, quality, topk, toxicity, warc
+from fleetpulse.llm import decontaminate, language, lines, markov, neardup, pieces, pii, quality, topk, toxicity, warc
 from fleetpulse.llm.examples import SAMPLE_CHARS, labelled, thin
 from fleetpulse.llm.words import fold
 
@@ -139,3 +139,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archive_and_index(table(spark, folder, "pages"), time=seconds).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key",
         "captured", "archive", "position")
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that ten or more documents share: how many go, and a digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_common_lines(docs, least=10).select("doc_id", "n_lines", "n_dropped",
+                                                          F.sha2("text", 256).alias("kept_sha256"))
