@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontaminate, language, lines, markov, neardup, pieces, pii, quality, topk, toxicity, warc
+from fleetpulse.llm import decontaminate, language, lines, markov, neardup, pieces, pii, quality, topk, toxicity, tries, warc
 from fleetpulse.llm.examples import SAMPLE_CHARS, labelled, thin
 from fleetpulse.llm.words import fold
 
@@ -146,3 +148,43 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return lines.drop_common_lines(docs, least=10).select("doc_id", "n_lines", "n_dropped",
                                                           F.sha2("text", 256).alias("kept_sha256"))
+
+
+#: Ids that are joined to one text before they are hashed.
+_IDS = 1 << 16
+
+
+def _id_digests(members: DataFrame) -> DataFrame:
+    """(ending, digest) of the ``conv_id`` with each ending, in ascending order.
+
+    Texts of up to 65,536 ids are made in parallel; only the hash itself, which
+    has to see one after the other, runs along a whole group.
+    """
+    ids = members.groupBy("ending", F.floor(F.col("conv_id") / _IDS).alias("part")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda c: c.cast("string")), ",").alias("ids"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, running = None, None
+        for batch in batches:
+            rows = []
+            for ending, ids in zip(batch.column("ending").to_pylist(), batch.column("ids").to_pylist()):
+                if ending != last:
+                    if running:
+                        rows.append({"ending": last, "digest": running.hexdigest()})
+                    last, running = ending, hashlib.sha256(ids.encode())
+                else:
+                    running.update(f",{ids}".encode())
+            yield pa.RecordBatch.from_pylist(rows, batch.schema.remove(1).append(pa.field("digest", pa.string())))
+        if running:
+            yield pa.RecordBatch.from_pylist([{"ending": last, "digest": running.hexdigest()}])
+
+    return ids.repartition("ending").sortWithinPartitions("ending", "part").select("ending", "ids").mapInArrow(
+        digest, "ending STRUCT<a: BIGINT, b: BIGINT>, digest STRING")
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that the conversations have, how many share it, and the words that storing it once saves."""
+    nodes, members = tries.prefix_tree(turns, conversations)
+    ended = nodes.filter("ending is not null").join(_id_digests(members), "ending")
+    inner = nodes.filter("ending is null").withColumn("digest", F.sha2(F.lit(""), 256))
+    return ended.unionByName(inner).drop("ending").withColumnRenamed("digest", "ends_sha256")
