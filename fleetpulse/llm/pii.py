@@ -73,8 +73,8 @@ def pattern_spans(text: str) -> list[Span]:
             done = found.end()
             spans.append((0, start, done))
         at = text.find("@", max(at + 1, done))
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256
-                                                               for p in m.group().split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or "0") < 256 for p in
+                                                               (part.lstrip("0") for part in m.group().split(".")))]
     for found in _CARD.finditer(text):
         if 16 <= found.end() - found.start() <= 37:
             digits = _NOT_DIGIT.sub("", found.group())
