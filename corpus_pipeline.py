@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, neardup, pieces, pii, queries
 from fleetpulse.llm.stored import stored
+from fleetpulse.llm.words import wrapped
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = queries.quality_model(spark, folder)
-    return queries.quality.score(docs, model).filter(F.col("score") >= queries.GOOD).select(docs.columns)
+    scored = queries.quality.score(wrapped(docs), model, carry=["__row"])
+    return scored.filter(F.col("score") >= queries.GOOD).select("__row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

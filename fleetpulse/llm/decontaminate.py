@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import Words, annotate, as_lists, find_words, windows
+from fleetpulse.llm.words import Words, annotate, as_lists, find_words, windows, wrapped
 
 WINDOW = 13
 
@@ -139,28 +139,28 @@ def contaminated(share: int = 20):
     return (hits > 0) & (hits * F.lit(share) >= F.col("n_words"))
 
 
-def remove_documents(docs: DataFrame, items: DataFrame, **columns) -> DataFrame:
+def remove_documents(docs: DataFrame, items: DataFrame, text: str = "text", **columns) -> DataFrame:
     """``docs`` without the contaminated ones; the others stay as they are."""
-    return find(docs, items, **columns).filter(~contaminated()).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return find(wrapped(docs, text), items, carry=["__row"], **columns).filter(~contaminated()).select("__row.*")
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, text: str = "text", **columns) -> DataFrame:
     """``docs`` with every occurring window cut out of the text; the rest of a text keeps its bytes."""
-    found = find(docs, items, text=text, **columns)
-    rest = found.filter(F.size("hit_words") == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+    found = find(wrapped(docs, text), items, carry=["__row", "text"], **columns)
     schema = found.schema
 
     def cut(batches):
         for batch in batches:
             texts = []
-            for value, hits in zip(batch.column(text), batch.column("hit_words")):
+            for value, hits in zip(batch.column("text"), batch.column("hit_words")):
                 words = find_words(pa.array([value.as_py()]))
                 raw, keep = value.as_py().encode(), np.ones(len(words.data), dtype=bool)
                 hit = np.array(hits.as_py())
                 for group in np.split(hit, np.flatnonzero(np.diff(hit) != 1) + 1):
                     keep[words.starts[group[0]]:words.ends[group[-1]]] = False
                 texts.append(np.frombuffer(raw, np.uint8)[keep].tobytes().decode())
-            yield batch.set_column(schema.names.index(text), text, pa.array(texts, batch.column(text).type))
+            yield batch.set_column(schema.names.index("text"), "text", pa.array(texts, batch.column("text").type))
 
     changed = found.filter(F.size("hit_words") > 0).mapInArrow(cut, schema)
-    return rest.unionByName(changed.select(*(F.col(f"`{c}`") for c in docs.columns)))
+    return found.filter(F.size("hit_words") == 0).select("__row.*").unionByName(
+        changed.select(F.col("__row").withField(f"`{text}`", F.col("text")).alias("__row")).select("__row.*"))

@@ -207,6 +207,11 @@ def annotate(docs: DataFrame, text: str, fields: str, compute: Callable[[pa.Arra
     return source.mapInArrow(run, schema)
 
 
+def wrapped(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` as the one column ``__row``, beside ``text``: what is derived then can't replace a column of its own."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"), F.col(f"`{text}`").alias("text"))
+
+
 def _arrow_type(kind: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 

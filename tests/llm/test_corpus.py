@@ -112,6 +112,11 @@ def test_personal_data_patterns_and_repeats(spark):
     assert rows[9].text == "pay <card> now 3"  # a typing error that the check digit gives away
 
 
+def test_addresses_with_very_many_zeros():
+    text = "0" * 5000 + ".1.01.255 and 1" + "0" * 5000 + ".1.1.1"
+    assert [s for s in pii.pattern_spans(text) if s[0] == 1] == [(1, 0, 5009)]
+
+
 def test_long_tokens_differ_by_their_ends():
     start = "abcdefghijklmnopqrstuvwxyz"
     address, other, name = (pii._shape(start + end, 0) for end in ("12@example,org", "34567@sample,com", "1-77-x"))
