@@ -22,7 +22,7 @@ _JSON_OPTIONS = {
 }
 
 # Labels are bound as VARIANT so that an object or array can be told from a
-# string that happens to look like one; numbers stay as their text.
+# string that happens to look like one.
 _SAMPLE_BINDING = (
     "host VARIANT, metric_name VARIANT, value STRING, timestamp STRING, _corrupt STRING"
 )
@@ -42,8 +42,20 @@ def _is_container(v: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _label_text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def _number_text(raw: Column, field: str, v: Column) -> Column:
+    """The text of a label given as a number, as it stands in the record (7.10, not 7.1); null for other labels.
+
+    Binding keeps only the number's value, which picks the right place if the text has several.
+    """
+    kind = F.schema_of_variant(v)
+    number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT", "BIGINT")
+    places = F.regexp_extract_all(raw, F.lit(rf'"{field}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    value = F.try_variant_get(v, "$", "double")
+    return F.when(number, F.try_element_at(F.filter(places, lambda t: t.try_cast("double") == value), F.lit(-1)))
+
+
+def _label_text(v: Column, number: Column) -> Column:
+    return F.coalesce(number, F.try_variant_get(v, "$", "string"))
 
 
 def _blank_to_null(text: Column) -> Column:
@@ -74,11 +86,13 @@ def parse_metrics(records: DataFrame, text_col: str = "value") -> DataFrame:
         F.coalesce(F.col("_raw").rlike(_JSON_NULL_TEXT), F.lit(False)).alias("_json_null"),
         j["host"].alias("_host_v"),
         j["metric_name"].alias("_name_v"),
+        _number_text(F.col("_raw"), "host", j["host"]).alias("_host_number"),
+        _number_text(F.col("_raw"), "metric_name", j["metric_name"]).alias("_name_number"),
         _blank_to_null(j["value"]).alias("_value_text"),
         _blank_to_null(j["timestamp"]).alias("_ts_text"),
     )
     step2 = step1.select(
-        *others, "_unbound", "_json_null", "_host_v", "_name_v", "_value_text", "_ts_text",
+        *others, "_unbound", "_json_null", "_host_v", "_name_v", "_host_number", "_name_number", "_value_text", "_ts_text",
         text_to_double(F.col("_value_text")).alias("_value"),
         lenient_long(F.col("_ts_text")).alias("_timestamp"),
         F.coalesce(_is_container(F.col("_host_v")) | _is_container(F.col("_name_v")), F.lit(False)).alias("_nested"),
@@ -90,7 +104,7 @@ def parse_metrics(records: DataFrame, text_col: str = "value") -> DataFrame:
         | (F.col("_ts_text").isNotNull() & F.col("_timestamp").isNull())
     )
     step3 = step2.select(
-        *others, "_host_v", "_name_v", "_value", "_timestamp",
+        *others, "_host_v", "_name_v", "_host_number", "_name_number", "_value", "_timestamp",
         (F.col("_json_null") | ~malformed).alias("_parsed"),
         (~F.col("_json_null") & ~malformed).alias("_keep"),
     )
@@ -98,8 +112,8 @@ def parse_metrics(records: DataFrame, text_col: str = "value") -> DataFrame:
     derived = step3.select(
         *others,
         "_parsed",
-        F.when(keep, _label_text(F.col("_host_v"))).alias("_host"),
-        F.when(keep, _label_text(F.col("_name_v"))).alias("_metric_name"),
+        F.when(keep, _label_text(F.col("_host_v"), F.col("_host_number"))).alias("_host"),
+        F.when(keep, _label_text(F.col("_name_v"), F.col("_name_number"))).alias("_metric_name"),
         F.when(keep, F.col("_value")).alias("_value"),
         F.when(keep, F.col("_timestamp")).alias("_timestamp"),
     )
