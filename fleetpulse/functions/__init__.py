@@ -9,7 +9,7 @@ from fleetpulse.functions.numbers import (
     text_to_double,
 )
 from fleetpulse.functions.text import is_present, is_valid_sample
-from fleetpulse.functions.timecols import floor_time, from_epoch_millis, to_utc_millis
+from fleetpulse.functions.timecols import floor_time, from_epoch_millis, to_utc_millis, utc_date
 
 __all__ = [
     "fixed2_text",
@@ -23,4 +23,5 @@ __all__ = [
     "round2_decimal",
     "text_to_double",
     "to_utc_millis",
+    "utc_date",
 ]

@@ -11,6 +11,11 @@ def floor_time(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session time zone; midnight belongs to the date it begins."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 #: Epoch milliseconds of the years 1 to 9999, which a timestamp can show.
 FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 

@@ -41,7 +41,8 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keyed records with the envelope columns key, value, record_ts, partition, offset.
 
-    ``source`` is a Parquet path, or Kafka options (``kafka.bootstrap.servers``
+    ``source`` is a Parquet folder, whose subfolders such as the batches of a
+    publisher are read too, or Kafka options (``kafka.bootstrap.servers``
     and ``subscribe``), read from the earliest offset. The Kafka path needs
     the Kafka connector on the class path.
     """
@@ -61,10 +62,10 @@ def read_records(spark: SparkSession, source: str | dict, streaming: bool = Fals
             "offset",
         )
     if streaming:
-        reader = spark.readStream.schema(ENVELOPE)
+        reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         else:
             reader = reader.option("maxBytesPerTrigger", str(DEFAULT_MAX_BYTES_PER_TRIGGER))
         return reader.parquet(source)
-    return spark.read.schema(ENVELOPE).parquet(source)
+    return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(source)
