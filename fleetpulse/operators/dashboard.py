@@ -108,6 +108,11 @@ def recent_data_by_host(stored: DataFrame, now, range_seconds: int = 300, n: int
     return newest.select("host", F.col("rank").cast("int").alias("rank"), "status", "time", *POINT_FIELDS)
 
 
+def shown_points(stored: DataFrame, now, range_seconds: int = 900) -> DataFrame:
+    """The stored points that any panel shows at ``now``."""
+    return _in_range(stored, now, range_seconds)
+
+
 def refresh(stored: DataFrame, now) -> DataFrame:
     """All six panels for one moment, stacked in one long frame.
 

@@ -32,27 +32,23 @@ def downsample(
 
     With ``create_empty`` every bucket of the range appears for each series
     that has a point in range, with a null value when the bucket is empty.
-    The empty buckets are generated per series and unioned with the points
-    before one aggregation, so no join or cross product is needed.
+    Each bucket with points brings the empty ones up to the next, so the points
+    are read once.
     """
     start_at, stop_at = utc_instant(start), utc_instant(stop)
     ranged = time_range(long, instant_lit(start_at), instant_lit(stop_at))
-    rows = ranged.select(*keys, floor_time(F.col("time"), every_seconds).alias("_bucket"), F.col(value_col).alias("_v"))
+    means = ranged.groupBy(*keys, floor_time(F.col("time"), every_seconds).alias("_bucket")).agg(F.avg(value_col).alias(value_col))
     if create_empty:
-        first = _floor(start_at, every_seconds)
-        last = _floor(stop_at - _dt.timedelta(microseconds=1), every_seconds)
-        grid = ranged.select(*keys).distinct().select(
-            *keys,
-            F.explode(
-                F.sequence(instant_lit(first), instant_lit(last), F.make_dt_interval(secs=F.lit(every_seconds)))
-            ).alias("_bucket"),
-            F.lit(None).cast("double").alias("_v"),
-        )
-        rows = rows.unionByName(grid)
+        step = F.make_dt_interval(secs=F.lit(every_seconds))
+        order = Window.partitionBy(*keys).orderBy("_bucket")
+        first, last = _floor(start_at, every_seconds), _floor(stop_at - _dt.timedelta(microseconds=1), every_seconds)
+        opens = F.when(F.lag("_bucket").over(order).isNull(), instant_lit(first)).otherwise(F.col("_bucket"))
+        ends = F.coalesce(F.lead("_bucket").over(order) - step, instant_lit(last))
+        means = means.withColumn("_opens", opens).withColumn("_ends", ends).select(
+            *keys, F.explode(F.sequence("_opens", "_ends", step)).alias("_at"), "_bucket", value_col
+        ).select(*keys, F.col("_at").alias("_bucket"), F.when(F.col("_at") == F.col("_bucket"), F.col(value_col)).alias(value_col))
     end = F.timestamp_micros(F.unix_micros("_bucket") + F.lit(int(every_seconds) * 1_000_000))
-    return rows.groupBy(*keys, "_bucket").agg(F.avg("_v").alias(value_col)).select(
-        *keys, F.least(end, instant_lit(stop_at)).alias("time"), value_col
-    )
+    return means.select(*keys, F.least(end, instant_lit(stop_at)).alias("time"), value_col)
 
 
 def _floor(moment: _dt.datetime, seconds: int) -> _dt.datetime:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import dashboard
 from fleetpulse.operators.points import stored_points
 from fleetpulse.plans.store import HISTORY_END
+from fleetpulse.session import run_folder
+from fleetpulse.sources.sinks import write_table
 from fleetpulse.sources.tables import read_table
 
 
@@ -55,5 +57,10 @@ def recent_data_by_host(spark: SparkSession, tables_dir: str, now: str = HISTORY
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, now: str = HISTORY_END) -> DataFrame:
-    """All six panels for one moment, as the dashboard recomputes them on each refresh."""
-    return dashboard.refresh(_stored(spark, tables_dir), now)
+    """All six panels for one moment, as the dashboard recomputes them on each refresh.
+
+    The points of the longest range are read once and written as a small table that all panels share.
+    """
+    recent = dashboard.shown_points(_stored(spark, tables_dir), now)
+    path = write_table(recent, run_folder(spark, "dashboard"))
+    return dashboard.refresh(spark.read.schema(recent.schema).parquet(path), now)

@@ -10,34 +10,31 @@ from fleetpulse.operators import alerts, changelog, ingest, lateness, windows
 from fleetpulse.operators.points import upsert
 from fleetpulse.schemas import MEASUREMENT
 from fleetpulse.session import run_folder
+from fleetpulse.settings import setting
 from fleetpulse.sources.sinks import read_points_table, write_points_table, write_table
 from fleetpulse.sources.tables import read_table
 
 STAT_COLUMNS = ("count", "sum", "min", "max", "avg")
 
 
-def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.accepted_records(read_table(spark, tables_dir, "raw_metrics"))
+def _accepted(spark: SparkSession, tables_dir: str, table: str = "raw_metrics") -> DataFrame:
+    return ingest.accepted_records(read_table(spark, tables_dir, table))
 
 
-def _accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted rows before the dedupe, which the lateness shuffle performs itself."""
-    parsed = ingest.parse_metrics(read_table(spark, tables_dir, "raw_metrics"))
-    return ingest.keyed(ingest.valid_metrics(parsed)).drop("parsed")
+def _marked(spark: SparkSession, tables_dir: str, size: int, grace: int, bucket_size: int,
+            table: str = "raw_metrics") -> DataFrame:
+    """Accepted records marked by the lateness rule.
 
-
-def _marked(spark: SparkSession, tables_dir: str, size: int, grace: int, bucket_size: int) -> DataFrame:
-    """Accepted records marked by the lateness rule, written once to the shared folder.
-
-    The rule reads its input twice (per-bucket maxima and the running maximum),
-    and the changelog twice more; reading the written table keeps the JSON
-    binding to one pass over the raw records and cuts the lineage.
+    The rule reads its input twice: three columns for the maxima of offset
+    buckets, and all for the running maximum. The bound records are written
+    once for that, so the JSON text is read and parsed in one pass.
     """
-    rows = _accepted_rows(spark, tables_dir).select(
+    parsed = ingest.parse_metrics(read_table(spark, tables_dir, table))
+    rows = ingest.keyed(ingest.valid_metrics(parsed)).select(
         "partition", "offset", "key", "group_key", "record_ts", "host", "metric_name", "value"
     )
-    path = write_table(lateness.mark_late(rows, size, grace, bucket_size), run_folder(spark, "marked"))
-    return spark.read.parquet(path)
+    path = write_table(rows, run_folder(spark, "bound"))
+    return lateness.mark_late(spark.read.schema(rows.schema).parquet(path), size, grace, bucket_size)
 
 
 def _stats_out(stats: DataFrame, host_col: str = "group_key") -> DataFrame:
@@ -132,15 +129,18 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, size_seconds: int
 
 
 def on_time_windows(spark: SparkSession, tables_dir: str, size_seconds: int = 60, grace_seconds: int = 10,
-                    bucket_size: int = lateness.DEFAULT_BUCKET_SIZE, with_label: bool = False) -> DataFrame:
+                    bucket_size: int = lateness.DEFAULT_BUCKET_SIZE, with_label: bool = False,
+                    table: str = "raw_metrics") -> DataFrame:
     """Final statistics per host key and window over on-time accepted records.
 
-    ``with_label`` adds ``metric``, the first record's metric name.
+    ``with_label`` adds ``metric``, the first record's metric name, and
+    ``record_ts``, the greatest record time.
     """
-    ontime = lateness.on_time(_marked(spark, tables_dir, size_seconds, grace_seconds, bucket_size))
+    ontime = lateness.on_time(_marked(spark, tables_dir, size_seconds, grace_seconds, bucket_size, table))
     aggs = windows.stat_columns(F.col("value"))
     if with_label:
-        aggs.append(F.min_by(F.col("metric_name"), F.struct("partition", "offset")).alias("metric"))
+        aggs += [F.min_by(F.col("metric_name"), F.struct("partition", "offset")).alias("metric"),
+                 F.max("record_ts").alias("record_ts")]
     stats = ontime.groupBy("group_key", "window_start", "window_end").agg(*aggs)
     return windows.with_avg(stats).withColumnRenamed("group_key", "host")
 
@@ -228,8 +228,10 @@ def alerts_final(spark: SparkSession, tables_dir: str, threshold: float = alerts
 
 def _updates(spark: SparkSession, tables_dir: str, size: int = 60, grace: int = 10,
              bucket_size: int = lateness.DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """The changelog; it reads the on-time records twice, so these are written once."""
     ontime = lateness.on_time(_marked(spark, tables_dir, size, grace, bucket_size))
-    return changelog.window_updates(ontime)
+    path = write_table(ontime, run_folder(spark, "on-time"))
+    return changelog.window_updates(spark.read.schema(ontime.schema).parquet(path))
 
 
 def window_updates(spark: SparkSession, tables_dir: str, size_seconds: int = 60, grace_seconds: int = 10,
@@ -286,13 +288,6 @@ def breach_alarms(spark: SparkSession, tables_dir: str, threshold: float = alert
     )
 
 
-def _setting(value, default):
-    # A blank setting falls back to its default.
-    if value is None or (isinstance(value, str) and not value.strip()):
-        return default
-    return type(default)(value)
-
-
 def analyze_metrics_batch(spark: SparkSession, tables_dir: str, window_seconds=None, threshold=None,
                           grace_seconds=None, bucket_size: int = lateness.DEFAULT_BUCKET_SIZE,
                           output_dir: str | None = None) -> DataFrame:
@@ -306,9 +301,9 @@ def analyze_metrics_batch(spark: SparkSession, tables_dir: str, window_seconds=N
     lateness, and that table, which also cuts the lineage, feeds the
     quarantine, the late records, the summaries and the alerts.
     """
-    size = _setting(window_seconds, 60)
-    limit = _setting(threshold, alerts.THRESHOLD)
-    grace = _setting(grace_seconds, lateness.GRACE_SECONDS)
+    size = setting(window_seconds, 60)
+    limit = setting(threshold, alerts.THRESHOLD)
+    grace = setting(grace_seconds, lateness.GRACE_SECONDS)
     out = output_dir or run_folder(spark, "engine")
     raw = read_table(spark, tables_dir, "raw_metrics")
     classified = ingest.with_reason(ingest.parse_metrics(raw.withColumn("_text", F.col("value")), "_text"))

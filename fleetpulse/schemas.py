@@ -33,6 +33,19 @@ POINT_WRITE = T.StructType([
     T.StructField("window_start", T.TimestampType()),
 ])
 
+#: A host's hour, made from the final point of each window that starts in it.
+HOURLY_HISTORY = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("windows", T.LongType()),
+    T.StructField("breached", T.LongType()),
+    T.StructField("samples", T.LongType()),
+    T.StructField("avg", T.DoubleType()),
+    T.StructField("min", T.DoubleType()),
+    T.StructField("max", T.DoubleType()),
+    T.StructField("unplaced", T.LongType()),
+])
+
 #: The four numeric fields of a point, in their stored order.
 POINT_FIELDS = ("avg", "min", "max", "count")
 
