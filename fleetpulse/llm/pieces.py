@@ -33,6 +33,9 @@ _LATIN = "A-Za-zÀ-ɏ"
 #: Distinct words whose pieces a task remembers.
 REMEMBERED = 1_000_000
 #: Slots for judged pairs of pieces; a newer pair takes the slot of an older one.
+#: Longer units are cut further where the pieces allow it.
+LONG_UNIT = 32
+
 PAIR_SLOTS = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
@@ -47,6 +50,12 @@ def _slot(values: np.ndarray, bits: int) -> np.ndarray:
     return ((values * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _neighbours(text: str) -> np.ndarray:
+    """Each character of ``text`` and the next one, as one number."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    return codes[:-1] << 32 | codes[1:]
+
+
 class Codec:
     """A model's pieces, as plain data that can be broadcast; caches fill up in each task."""
 
@@ -63,6 +72,7 @@ class Codec:
         self.maybe = np.zeros(1 << 18, dtype=bool)
         self.maybe[_slot(self.keys, 18)] = True
         self.units = self._unit_pattern()
+        self.adjoining = np.unique(_neighbours("\n\n".join(names)))
         self.raw = [b"" if k in special else p.replace(SPACE, " ").encode() for k, p in enumerate(pieces)]
         for value, k in enumerate(byte_ids):
             self.raw[k] = bytes([value])
@@ -95,6 +105,18 @@ class Codec:
         return re.compile((f"{line}|" if line else "") + f"{SPACE}*[{_LATIN}]++(?=[{stops}{SPACE}]|\\Z)"
                           f"|{SPACE}+{rest}*|{rest}+")
 
+    def _parts(self, unit: str) -> list[str]:
+        """Cuts a long unit between characters that stand next to each other in no piece; this never changes a result.
+
+        Text without spaces would otherwise be one unit, which nothing else in a batch is as long as.
+        """
+        if len(unit) <= LONG_UNIT:
+            return [unit]
+        pairs = _neighbours(unit)
+        at = np.minimum(np.searchsorted(self.adjoining, pairs), len(self.adjoining) - 1)
+        cuts = [0, *(np.flatnonzero(self.adjoining[at] != pairs) + 1).tolist(), len(unit)]
+        return [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+
     @classmethod
     def load(cls, path: str) -> Codec:
         """Reads a model file on the driver; tasks get its pieces with the broadcast."""
@@ -199,6 +221,7 @@ class Codec:
             self.forget()
         known, split = self.known, self.units.findall
         units = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        units = [[p for u in doc for p in self._parts(u)] if max(map(len, doc), default=0) > LONG_UNIT else doc for doc in units]
         by_size: dict[int, list[str]] = {}
         for unit in set().union(*units).difference(known):
             by_size.setdefault(len(unit), []).append(unit)

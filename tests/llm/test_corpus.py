@@ -145,6 +145,17 @@ def test_pieces_equal_the_library(spark):
     assert [r.text for r in decoded.orderBy("doc_id").collect()] == [t or "" for t in [*ODD, *texts]]
 
 
+def test_text_without_spaces_is_cut_into_short_units():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    codec, library, rng = pieces.Codec.load(path), sentencepiece.SentencePieceProcessor(model_file=path), random.Random(13)
+    known = [p for p in codec.ids if p and all("\u4e00" <= c <= "\u9fff" for c in p)]
+    text = "".join(rng.choice(known) if rng.random() < 0.8 else chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(20_000))
+    assert codec.encode([text])[0].tolist() == library.encode(text)
+    assert len(known) > 100 and max(map(len, codec.known)) < 60
+
+
 def test_additive_scores_take_the_best_path():
     names = [f"<0x{b:02X}>" for b in range(256)] + ["▁", "a", "b", "ab", "▁a"]
     codec = pieces.Codec(names, [0.0] * 256 + [-1.5, -1.0, -1.0, -1.8, -2.6], [], list(range(256)), True)
