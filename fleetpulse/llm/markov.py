@@ -14,7 +14,9 @@ transition matrices, and then joined.
 
 Word counts and ratios stay distributed. Those of frequent words, as many as a
 broadcast may hold, are looked up in the tasks; in every round of training those
-of the rarer ones are joined to the texts that hold them.
+of the rarer ones are sent to the texts that hold them. The texts stay where
+they are, and what is learned of a word that occurs once goes straight back to
+its text.
 
 A null or empty text consists of its end alone. Repeated rows score alike.
 """
@@ -30,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.stored import stored
+from fleetpulse.llm.stored import Latest, brief_shuffles, bucketed, stored
 from fleetpulse.llm.words import NON_SPACE, annotate, as_lists, find_words
 
 STATES = 6
@@ -294,79 +296,103 @@ class Sequences:
                     rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten())
                 at = stop
 
-    def ratios(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
-        """The ratios of each token, and how often training saw each of the rare ones."""
-        words, where = np.unique(self.rare, return_inverse=True)
-        times, ratio = np.zeros(len(words), np.int64), np.ones((len(words), STATES))
+    def classes(self, model: Model) -> Classes:
+        """The distinct words of the texts, with their ratios."""
+        held, size = self.kinds >= 0, len(model.chain.ratio)
+        place = np.zeros(size, np.int32)
+        place[self.kinds[held]] = 1
+        frequent = np.flatnonzero(place)
+        place[frequent] = np.arange(len(frequent))
+        rare, at, where = np.unique(self.rare, return_index=True, return_inverse=True)
+        codes = np.empty(len(self.kinds), np.int32)
+        codes[held], codes[~held] = place[self.kinds[held]], where + len(frequent)
+        times, ratio = np.zeros(len(rare), np.int64), np.ones((len(rare), STATES))
+        if len(self.known):
+            known = np.searchsorted(rare, self.known.field("word").to_numpy().view(np.uint64))
+            times[known] = self.known.field("times").to_numpy()
+            if model.opening is None:
+                ratio[known] = model.ratios(np.stack([self.known.field(k).to_numpy() for k in _SUMS], axis=1), times[known])
         if model.opening is not None:
-            ratio = model.opening[words % np.uint64(OPENING)]
-        elif len(self.known):
-            at = np.searchsorted(words, self.known.field("word").to_numpy().view(np.uint64))
-            times[at] = self.known.field("times").to_numpy()
-            ratio[at] = model.ratios(np.stack([self.known.field(k).to_numpy() for k in _SUMS], axis=1), times[at])
-        out = np.empty((len(self.kinds), STATES))
-        held = self.kinds >= 0
-        out[held], out[~held] = model.chain.ratio[self.kinds[held]], ratio[where]
-        return out, times[where]
-
-    def chunks(self) -> Chunks:
-        """Every token is a class of its own."""
-        return Chunks(np.arange(len(self.kinds)), self.first)
-
-
-def _looked_up(rows: DataFrame, learned: DataFrame | None) -> DataFrame:
-    """``rows`` with ``looked``: what ``learned`` holds of their rare words."""
-    kind = f"ARRAY<STRUCT<word: BIGINT, times: BIGINT, {', '.join(f'{k}: DOUBLE' for k in _SUMS)}>>"
+            ratio = model.opening[rare % np.uint64(OPENING)]
+        row = np.searchsorted(self.first, np.flatnonzero(~held)[at], side="right") - 1
+        chain = Chain(model.chain.start, model.chain.move, np.concatenate([model.chain.ratio[frequent], ratio]))
+        return Classes(chain, Chunks(codes, self.first), frequent, rare, times, row, where)
+
+
+@dataclass
+class Classes:
+    """A chain over the distinct words of some texts: the frequent ones, then the others."""
+
+    chain: Chain
+    chunks: Chunks
+    frequent: np.ndarray
+    rare: np.ndarray
+    #: How often training saw each of the others, the text where it stands first, and the place of every one in ``rare``.
+    times: np.ndarray
+    row: np.ndarray
+    where: np.ndarray
+
+
+_LEARNED = f"word BIGINT, times BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
+
+
+def _known(rows: DataFrame, learned: DataFrame | None) -> DataFrame:
+    """``rows`` with ``looked``: what ``learned`` (__row, word, times, sums) says of their rare words."""
+    kind = f"ARRAY<STRUCT<{_LEARNED}>>"
     if learned is None:
         return rows.withColumn("looked", F.array().cast(kind))
-    found = (rows.select("__row", F.explode(F.array_distinct("rare")).alias("word")).join(learned, "word")
-             .groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked")))
-    return rows.join(found, "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
+    found = learned.groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked"))
+    return rows.join(found.hint("shuffle_hash"), "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
 
 
-def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int,
+def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, places: DataFrame | None,
           rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
-    """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and the expected counts of rare words if there are any."""
+    """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and (word, sums) of rare words if there are any.
+
+    ``places`` (__row, word, times) has the rare words of each row, with their counts.
+    """
     model, context = Model.initial(share, frequent.words, total), rows.sparkSession.sparkContext
-    size, learned = len(frequent.words), None
-    names = ["held", "word", *_SUMS]
+    size, tables = len(frequent.words), Latest(rows.sparkSession, "language_model")
+    learned = None if places is None else places.select("*", *[F.lit(0.0).cast("float").alias(k) for k in _SUMS])
+    added = [F.sum(k).cast("float").alias(k) for k in _SUMS]
+    names = ["held", "__row", "word", *_SUMS]
+    schema = f"held BOOLEAN, __row BIGINT, word BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
     for _ in range(rounds):
         shared = context.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            def table(held: bool, words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), held)), pa.array(words, pa.int64()),
-                                                   *(pa.array(np.ascontiguousarray(x)) for x in sums.T)], names=names)
+            def table(held: bool, words: np.ndarray, sums: np.ndarray, row: pa.Array | None = None) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(words), held)), pa.nulls(len(words), pa.int64()) if row is None else row,
+                    pa.array(words, pa.int64()), *(pa.array(x.astype(np.float32)) for x in sums.T)], names=names)
 
             sums = np.zeros((size + STATES + 2, STATES))  # frequent words, moves, starts, and tokens of each state
-            for _, texts in Sequences.read(batches):
-                ratio, _ = texts.ratios(shared.value)
-                chain = shared.value.chain
-                counts = texts.chunks().expected(Chain(chain.start, chain.move, ratio)).reshape(-1, STATES)
-                seen, held = counts[:len(ratio)], texts.kinds >= 0
-                for k in range(STATES):
-                    sums[:size, k] += np.bincount(texts.kinds[held], seen[held, k], minlength=size)
-                sums[size:-1] += counts[len(ratio):]
+            for part, texts in Sequences.read(batches):
+                own = texts.classes(shared.value)
+                counts = own.chunks.expected(own.chain).reshape(-1, STATES)
+                seen, cut = counts[:len(own.chain.ratio)], len(own.frequent)
+                sums[own.frequent] += seen[:cut]
+                sums[size:-1] += counts[len(seen):]
                 sums[-1] += seen.sum(axis=0)
-                if len(texts.rare):
-                    yield table(False, texts.rare.view(np.int64), seen[~held])
+                if len(own.rare):
+                    # A word that occurs once is known by its row; the others are added up over all rows.
+                    row = pa.array(part.column("__row").to_numpy()[own.row], mask=own.times != 1)
+                    yield table(False, own.rare.view(np.int64), seen[cut:], row)
             found = np.flatnonzero(sums.any(axis=1))
             yield table(True, found, sums[found])
 
-        counted = _looked_up(rows, learned).select("kinds", "rare", "looked").mapInArrow(
-            count, f"held BOOLEAN, word BIGINT, {', '.join(f'{k} DOUBLE' for k in _SUMS)}")
-        if frequent.least > 1:
-            counted = counted.persist()
-        added = [F.sum(k).alias(k) for k in _SUMS]
-        found = counted.filter("held").groupBy("word").agg(*added).toArrow()
+        counted = tables.store(_known(rows, learned).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
+        found = counted.filter("held").groupBy("word").agg(*[F.sum(k).alias(k) for k in _SUMS]).toArrow()
         sums = np.zeros((size + STATES + 2, STATES))
         sums[found.column("word").to_numpy()] = np.stack([found.column(k).to_numpy() for k in _SUMS], axis=1)
         model = Model.from_counts(sums[:size], frequent.times, sums[size:], total)
         shared.unpersist()
-        if frequent.least > 1:
-            learned = counted.filter("not held").groupBy("word").agg(F.count("*").alias("times"), *added).checkpoint()
-            counted.unpersist()
-    return model, learned
+        if places is not None:
+            rare = counted.filter("not held")
+            often = rare.filter("__row is null").groupBy("word").agg(*added)
+            learned = rare.filter("__row is not null").select("__row", "word", F.lit(1).cast("bigint").alias("times"), *_SUMS).unionByName(
+                places.filter("times > 1").join(often, "word"))
+    return model, None if places is None else counted.filter("not held").groupBy("word").agg(*added)
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id",), room: int = BROADCAST,
@@ -398,27 +424,35 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
 
     rows = docs.select(*carry, F.coalesce(training, F.lit(False)).alias("__train"),
                        F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__read"))
-    rows = stored(annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds ARRAY<INT>, "
-                           "rare ARRAY<BIGINT>", read, carry=[*carry, "__train", "__row"]), "language_model")
-    model, learned = train(rows.filter("__train").select("__row", "kinds", "rare"), frequent, share / share.sum(), total, rounds)
+    rows = annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds ARRAY<INT>, rare ARRAY<BIGINT>",
+                    read, carry=[*carry, "__train", "__row"])
+    with brief_shuffles(docs.sparkSession):
+        if frequent.least == 1:
+            rows, places = stored(rows, "language_model"), None
+        else:
+            rows = bucketed(rows, "__row", "language_model")
+            places = stored(rows.select("__row", "__train", F.explode(F.array_distinct("rare")).alias("word")).join(counts, "word"),
+                            "language_model")
+        model, learned = train(rows.filter("__train").select("__row", "kinds", "rare"), frequent, share / share.sum(), total,
+                               None if places is None else places.filter("__train").drop("__train"), rounds)
     shared = context.broadcast(model)
+    if places is not None:
+        learned = places.drop("__train").join(learned, "word")
 
     kept = [*carry, "n_tokens", "known", "logs"]
     schema = rows.select(*kept).withColumn("gain", F.lit(0.0)).schema
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in Sequences.read(batches):
-            ratio, times = texts.ratios(shared.value)
-            chain, chunks = shared.value.chain, texts.chunks()
-            chain = Chain(chain.start, chain.move, ratio)
-            _, logs = chunks.forward(chain, *chunks.products(chain))
-            owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("rare")).to_numpy())
+            own = texts.classes(shared.value)
+            _, logs = own.chunks.forward(own.chain, *own.chunks.products(own.chain))
+            owner, times = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("rare")).to_numpy()), own.times[own.where]
             known = part.column("known").to_numpy() + np.bincount(owner[times > 0], minlength=part.num_rows)
             base = part.column("logs").to_numpy() + np.bincount(owner, np.log10(times + 1.0), minlength=part.num_rows)
             yield pa.RecordBatch.from_arrays([*part.columns[:len(carry) + 1], pa.array(known), pa.array(base),
                                               pa.array(logs / np.log(10))], names=schema.names)
 
-    scored = _looked_up(rows.drop("__train"), learned).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
+    scored = _known(rows.drop("__train"), learned).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.select(*carry, "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          base.alias("base_score"), (base + F.col("gain")).alias("score"))

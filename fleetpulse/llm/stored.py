@@ -2,13 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.session import run_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as a table and returns a frame that reads it, which also cuts the lineage."""
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, key: str, job: str) -> DataFrame:
+    """As ``stored``, with rows laid out by ``key``: joins on it then move only the other side."""
+    spark, name = df.sparkSession, f"{job}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", run_folder(spark, job)).saveAsTable(name)
+    return spark.table(name)
+
+
+class Latest:
+    """Keeps only the last of a series of tables, each of which is made from the one before."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job, self.path = spark, job, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        before, self.path = self.path, run_folder(self.spark, self.job)
+        df.write.parquet(self.path)
+        if before:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        return self.spark.read.schema(df.schema).parquet(self.path)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete shuffle files when their action ends, not when the driver next collects garbage."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
