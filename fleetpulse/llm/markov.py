@@ -48,6 +48,9 @@ CHUNK = 64
 #: Tokens that a task works on at once.
 TOKENS = 400_000
 
+#: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
+TASK_TOKENS = 1 << 25
+
 END = np.uint64(0xE07A1B2C3D4E5F61)
 
 _SUMS = [f"s{k}" for k in range(STATES)]
@@ -336,17 +339,20 @@ class Classes:
 _LEARNED = f"word BIGINT, times BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
 
 
-def _known(rows: DataFrame, learned: DataFrame | None) -> DataFrame:
-    """``rows`` with ``looked``: what ``learned`` (__row, word, times, sums) says of their rare words."""
+def _known(rows: DataFrame, learned: DataFrame | None, buckets: int) -> DataFrame:
+    """``rows`` with ``looked``: what ``learned`` (__row, word, times, sums) says of their rare words.
+
+    It is sent to where the rows lie, in as many ``buckets``.
+    """
     kind = f"ARRAY<STRUCT<{_LEARNED}>>"
     if learned is None:
         return rows.withColumn("looked", F.array().cast(kind))
-    found = learned.groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked"))
+    found = learned.repartition(buckets, "__row").groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked"))
     return rows.join(found.hint("shuffle_hash"), "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
 
 
 def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, places: DataFrame | None,
-          rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
+          buckets: int, rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
     """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and (word, sums) of rare words if there are any.
 
     ``places`` (__row, word, times) has the rare words of each row, with their counts.
@@ -381,7 +387,7 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
             found = np.flatnonzero(sums.any(axis=1))
             yield table(True, found, sums[found])
 
-        counted = tables.store(_known(rows, learned).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
+        counted = tables.store(_known(rows, learned, buckets).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
         found = counted.filter("held").groupBy("word").agg(*[F.sum(k).alias(k) for k in _SUMS]).toArrow()
         sums = np.zeros((size + STATES + 2, STATES))
         sums[found.column("word").to_numpy()] = np.stack([found.column(k).to_numpy() for k in _SUMS], axis=1)
@@ -404,7 +410,8 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
     unigram model and under the hidden Markov model.
     """
     context = docs.sparkSession.sparkContext
-    counts = word_counts(docs.filter(training).select(text), text)
+    with brief_shuffles(docs.sparkSession):
+        counts = word_counts(docs.filter(training).select(text), text)
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     share = np.ones(OPENING)
     for group, times in counts.groupBy(F.col("word").bitwiseAND(OPENING - 1)).agg(F.sum("times")).collect():
@@ -426,15 +433,16 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
                        F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__read"))
     rows = annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds ARRAY<INT>, rare ARRAY<BIGINT>",
                     read, carry=[*carry, "__train", "__row"])
+    buckets = max(context.defaultParallelism, -(-total // TASK_TOKENS))
     with brief_shuffles(docs.sparkSession):
         if frequent.least == 1:
             rows, places = stored(rows, "language_model"), None
         else:
-            rows = bucketed(rows, "__row", "language_model")
+            rows = bucketed(rows, "__row", "language_model", buckets)
             places = stored(rows.select("__row", "__train", F.explode(F.array_distinct("rare")).alias("word")).join(counts, "word"),
                             "language_model")
         model, learned = train(rows.filter("__train").select("__row", "kinds", "rare"), frequent, share / share.sum(), total,
-                               None if places is None else places.filter("__train").drop("__train"), rounds)
+                               None if places is None else places.filter("__train").drop("__train"), buckets, rounds)
     shared = context.broadcast(model)
     if places is not None:
         learned = places.drop("__train").join(learned, "word")
@@ -452,7 +460,7 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
             yield pa.RecordBatch.from_arrays([*part.columns[:len(carry) + 1], pa.array(known), pa.array(base),
                                               pa.array(logs / np.log(10))], names=schema.names)
 
-    scored = _known(rows.drop("__train"), learned).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
+    scored = _known(rows.drop("__train"), learned, buckets).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.select(*carry, "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          base.alias("base_score"), (base + F.col("gain")).alias("score"))

@@ -20,10 +20,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucketed(df: DataFrame, key: str, job: str) -> DataFrame:
+def bucketed(df: DataFrame, key: str, job: str, buckets: int) -> DataFrame:
     """As ``stored``, with rows laid out by ``key``: joins on it then move only the other side."""
     spark, name = df.sparkSession, f"{job}_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", run_folder(spark, job)).saveAsTable(name)
     return spark.table(name)
 
