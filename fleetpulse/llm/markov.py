@@ -46,8 +46,10 @@ OPENING = 8192
 
 CHUNK = 64
 #: Tokens that a task works on at once.
-TOKENS = 400_000
+TOKENS = 200_000
 
+#: Words whose sums a task returns at once.
+RETURNED = 1 << 16
 #: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
 TASK_TOKENS = 1 << 25
 
@@ -146,14 +148,14 @@ class Model:
     def initial(cls, share: np.ndarray, words: np.ndarray, total: int) -> Model:
         """``share`` is that of each group of words whose hashes end alike."""
         chain = Chain.initial(share)
-        return cls(Chain(chain.start, chain.move, chain.ratio[words % np.uint64(OPENING)]), total, opening=chain.ratio)
+        return cls(Chain(chain.start, chain.move, chain.ratio[words % np.uint64(OPENING)].astype(np.float32)), total, opening=chain.ratio)
 
     @classmethod
     def from_counts(cls, seen: np.ndarray, times: np.ndarray, rest: np.ndarray, total: int) -> Model:
         """Re-estimates from the frequent words' expected counts; ``rest`` holds moves, starts and the states' tokens."""
         move, start = rest[:STATES] + 0.1, rest[STATES] + 0.1
         model = cls(Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), seen), total, rest[STATES + 1])
-        model.chain.ratio = model.ratios(seen, times)
+        model.chain.ratio = model.ratios(seen, times).astype(np.float32)  # it is held by every task
         return model
 
     def ratios(self, seen: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -384,8 +386,9 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
                     # A word that occurs once is known by its row; the others are added up over all rows.
                     row = pa.array(part.column("__row").to_numpy()[own.row], mask=own.times != 1)
                     yield table(False, own.rare.view(np.int64), seen[cut:], row)
-            found = np.flatnonzero(sums.any(axis=1))
-            yield table(True, found, sums[found])
+            for at in range(0, len(sums), RETURNED):
+                found = at + np.flatnonzero(sums[at:at + RETURNED].any(axis=1))
+                yield table(True, found, sums[found])
 
         counted = tables.store(_known(rows, learned, buckets).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
         found = counted.filter("held").groupBy("word").agg(*[F.sum(k).alias(k) for k in _SUMS]).toArrow()
