@@ -51,7 +51,7 @@ TOKENS = 200_000
 #: Words whose sums a task returns at once.
 RETURNED = 1 << 16
 #: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
-TASK_TOKENS = 1 << 25
+TASK_TOKENS = 1 << 23
 
 END = np.uint64(0xE07A1B2C3D4E5F61)
 
