@@ -23,7 +23,7 @@ A null or empty text consists of its end alone. Repeated rows score alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +48,10 @@ CHUNK = 64
 #: Tokens that a task works on at once.
 TOKENS = 200_000
 
-#: Words whose sums a task returns at once.
-RETURNED = 1 << 16
+#: Tasks return the sums of frequent words in blocks of so many neighbouring classes, leaving out those they have not seen.
+BLOCK = 1 << 13
+_SEEN = np.dtype([("place", "<u2"), ("sums", "<f4", (STATES,))])
+
 #: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
 TASK_TOKENS = 1 << 23
 
@@ -353,6 +355,29 @@ def _known(rows: DataFrame, learned: DataFrame | None, buckets: int) -> DataFram
     return rows.join(found.hint("shuffle_hash"), "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
 
 
+def _packed(sums: np.ndarray) -> pa.RecordBatch:
+    """(word, block): the rows of ``sums`` that are not all zero, block by block."""
+    numbers, blocks = [], []
+    for at in range(0, len(sums), BLOCK):
+        places = np.flatnonzero(sums[at:at + BLOCK].any(axis=1))
+        if len(places):
+            seen = np.empty(len(places), _SEEN)
+            seen["place"], seen["sums"] = places, sums[at + places]
+            numbers.append(at // BLOCK)
+            blocks.append(seen.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(blocks, pa.binary())], names=["word", "block"])
+
+
+def _add(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    """The sum of packed blocks, as an array of ``size`` rows."""
+    sums = np.zeros((size, STATES))
+    for batch in batches:
+        for number, block in zip(batch.column("word").to_pylist(), batch.column("block")):
+            seen = np.frombuffer(block.as_buffer(), _SEEN)
+            sums[number * BLOCK + seen["place"]] += seen["sums"]
+    return sums
+
+
 def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, places: DataFrame | None,
           buckets: int, rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
     """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and (word, sums) of rare words if there are any.
@@ -363,18 +388,15 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
     size, tables = len(frequent.words), Latest(rows.sparkSession, "language_model")
     learned = None if places is None else places.select("*", *[F.lit(0.0).cast("float").alias(k) for k in _SUMS])
     added = [F.sum(k).cast("float").alias(k) for k in _SUMS]
-    names = ["held", "__row", "word", *_SUMS]
-    schema = f"held BOOLEAN, __row BIGINT, word BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
+    # Blocks of frequent words have their number as ``word``; the other rows are rare words.
+    names = ["held", "word", "block", "__row", *_SUMS]
+    schema = f"held BOOLEAN, word BIGINT, block BINARY, __row BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
+    height = size + STATES + 2  # frequent words, moves, starts, and tokens of each state
     for _ in range(rounds):
         shared = context.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            def table(held: bool, words: np.ndarray, sums: np.ndarray, row: pa.Array | None = None) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(words), held)), pa.nulls(len(words), pa.int64()) if row is None else row,
-                    pa.array(words, pa.int64()), *(pa.array(x.astype(np.float32)) for x in sums.T)], names=names)
-
-            sums = np.zeros((size + STATES + 2, STATES))  # frequent words, moves, starts, and tokens of each state
+            sums = np.zeros((height, STATES))
             for part, texts in Sequences.read(batches):
                 own = texts.classes(shared.value)
                 counts = own.chunks.expected(own.chain).reshape(-1, STATES)
@@ -385,15 +407,21 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
                 if len(own.rare):
                     # A word that occurs once is known by its row; the others are added up over all rows.
                     row = pa.array(part.column("__row").to_numpy()[own.row], mask=own.times != 1)
-                    yield table(False, own.rare.view(np.int64), seen[cut:], row)
-            for at in range(0, len(sums), RETURNED):
-                found = at + np.flatnonzero(sums[at:at + RETURNED].any(axis=1))
-                yield table(True, found, sums[found])
+                    n = len(own.rare)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.zeros(n, bool)), pa.array(own.rare.view(np.int64)), pa.nulls(n, pa.binary()), row,
+                        *(pa.array(x.astype(np.float32)) for x in seen[cut:].T)], names=names)
+            blocks = _packed(sums)
+            n = blocks.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64()),
+                                              *(pa.nulls(n, pa.float32()) for _ in _SUMS)], names=names)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _packed(_add(batches, height))
 
         counted = tables.store(_known(rows, learned, buckets).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
-        found = counted.filter("held").groupBy("word").agg(*[F.sum(k).alias(k) for k in _SUMS]).toArrow()
-        sums = np.zeros((size + STATES + 2, STATES))
-        sums[found.column("word").to_numpy()] = np.stack([found.column(k).to_numpy() for k in _SUMS], axis=1)
+        blocks = counted.filter("held").select("word", "block").repartition("word").mapInArrow(add, "word BIGINT, block BINARY")
+        sums = _add(blocks.toArrow().to_batches(), height)
         model = Model.from_counts(sums[:size], frequent.times, sums[size:], total)
         shared.unpersist()
         if places is not None:

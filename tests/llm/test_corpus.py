@@ -213,6 +213,14 @@ def test_word_probabilities_of_each_state_sum_to_one():
     assert smoothed @ np.vstack([model.chain.ratio, np.ones(markov.STATES)]) == pytest.approx(np.ones(markov.STATES))
 
 
+def test_blocks_of_sums_add_up():
+    rng = np.random.default_rng(5)
+    parts = [rng.random((2 * markov.BLOCK + 9, markov.STATES)) * (rng.random((2 * markov.BLOCK + 9, 1)) < 0.3) for _ in range(3)]
+    added = markov._add([markov._packed(part) for part in parts], len(parts[0]))
+    assert np.allclose(added, sum(parts), rtol=1e-6)
+    assert not markov._packed(np.zeros((5, markov.STATES))).num_rows
+
+
 def test_base_score_joins_rare_words(spark):
     docs = frame(spark, [*ODD[:5], "a a b", "a c unseen"]).withColumn("train", F.col("doc_id") < 6)
     rows = markov.score(docs, F.col("train"), room=1, rounds=1).orderBy("doc_id").collect()
