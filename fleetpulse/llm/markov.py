@@ -374,7 +374,7 @@ def _add(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     for batch in batches:
         for number, block in zip(batch.column("word").to_pylist(), batch.column("block")):
             seen = np.frombuffer(block.as_buffer(), _SEEN)
-            sums[number * BLOCK + seen["place"]] += seen["sums"]
+            sums[number * BLOCK:(number + 1) * BLOCK][seen["place"]] += seen["sums"]
     return sums
 
 

@@ -215,7 +215,7 @@ def test_word_probabilities_of_each_state_sum_to_one():
 
 def test_blocks_of_sums_add_up():
     rng = np.random.default_rng(5)
-    parts = [rng.random((2 * markov.BLOCK + 9, markov.STATES)) * (rng.random((2 * markov.BLOCK + 9, 1)) < 0.3) for _ in range(3)]
+    parts = [rng.random((9 * markov.BLOCK + 9, markov.STATES)) * (rng.random((9 * markov.BLOCK + 9, 1)) < 0.3) for _ in range(3)]
     added = markov._add([markov._packed(part) for part in parts], len(parts[0]))
     assert np.allclose(added, sum(parts), rtol=1e-6)
     assert not markov._packed(np.zeros((5, markov.STATES))).num_rows
