@@ -51,6 +51,8 @@ TOKENS = 200_000
 #: Tasks return the sums of frequent words in blocks of so many neighbouring classes, leaving out those they have not seen.
 BLOCK = 1 << 13
 _SEEN = np.dtype([("place", "<u2"), ("sums", "<f4", (STATES,))])
+#: What is learned of a word that occurs once; those of a text travel together.
+_ONCE = np.dtype([("word", "<u8"), ("sums", "<f4", (STATES,))])
 
 #: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
 TASK_TOKENS = 1 << 23
@@ -193,7 +195,7 @@ class Chunks:
 
     def weights(self, chain: Chain) -> np.ndarray:
         """The ratios of all tokens (state, token), in the order of ``kinds``."""
-        return np.ascontiguousarray(chain.ratio[self.kinds].T)
+        return np.ascontiguousarray(chain.ratio.T).take(self.kinds, axis=1)
 
     def products(self, chain: Chain, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's matrix from the state before it to the state at its end, and the logarithm of its scale."""
@@ -286,13 +288,14 @@ class Sequences:
     kinds: np.ndarray
     first: np.ndarray
     rare: np.ndarray
-    known: pa.StructArray | None
+    known: pa.StructArray
+    once: np.ndarray
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
         """Groups of rows with a bounded number of tokens."""
         for batch in batches:
-            kinds, rare, known = (batch.column(name) for name in ("kinds", "rare", "looked"))
+            kinds, rare, known, once = (batch.column(name) for name in ("kinds", "rare", "looked", "once"))
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(kinds).to_numpy())])
             at = 0
             while at < batch.num_rows:
@@ -300,25 +303,31 @@ class Sequences:
                 own = slice(at, stop)
                 yield batch.slice(at, stop - at), cls(
                     kinds[own].flatten().to_numpy(), ends[at:stop + 1] - ends[at],
-                    rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten())
+                    rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten(),
+                    np.frombuffer(b"".join(once[own].drop_null().to_pylist()), _ONCE))
                 at = stop
 
     def classes(self, model: Model) -> Classes:
         """The distinct words of the texts, with their ratios."""
         held, size = self.kinds >= 0, len(model.chain.ratio)
-        place = np.zeros(size, np.int32)
-        place[self.kinds[held]] = 1
-        frequent = np.flatnonzero(place)
-        place[frequent] = np.arange(len(frequent))
+        found, place = self.kinds[held], np.empty(size, np.int32)
+        at = np.arange(len(found), dtype=np.int32)
+        place[found] = at
+        frequent = found[place[found] == at]  # one token of each class
+        place[frequent] = at[:len(frequent)]
         rare, at, where = np.unique(self.rare, return_index=True, return_inverse=True)
         codes = np.empty(len(self.kinds), np.int32)
-        codes[held], codes[~held] = place[self.kinds[held]], where + len(frequent)
+        codes[held], codes[~held] = place[found], where + len(frequent)
         times, ratio = np.zeros(len(rare), np.int64), np.ones((len(rare), STATES))
         if len(self.known):
             known = np.searchsorted(rare, self.known.field("word").to_numpy().view(np.uint64))
             times[known] = self.known.field("times").to_numpy()
             if model.opening is None:
                 ratio[known] = model.ratios(np.stack([self.known.field(k).to_numpy() for k in _SUMS], axis=1), times[known])
+        if len(self.once):
+            known = np.searchsorted(rare, self.once["word"])
+            times[known] = 1
+            ratio[known] = model.ratios(self.once["sums"], times[known])
         if model.opening is not None:
             ratio = model.opening[rare % np.uint64(OPENING)]
         row = np.searchsorted(self.first, np.flatnonzero(~held)[at], side="right") - 1
@@ -343,16 +352,31 @@ class Classes:
 _LEARNED = f"word BIGINT, times BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
 
 
-def _known(rows: DataFrame, learned: DataFrame | None, buckets: int) -> DataFrame:
-    """``rows`` with ``looked``: what ``learned`` (__row, word, times, sums) says of their rare words.
+def _known(rows: DataFrame, learned: DataFrame | None, buckets: int, once: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``looked`` and ``once``: what ``learned`` (__row, word, times, sums) and ``once`` say of their rare words.
 
     It is sent to where the rows lie, in as many ``buckets``.
     """
     kind = f"ARRAY<STRUCT<{_LEARNED}>>"
     if learned is None:
-        return rows.withColumn("looked", F.array().cast(kind))
+        return rows.withColumns({"looked": F.array().cast(kind), "once": F.lit(None).cast("binary")})
     found = learned.repartition(buckets, "__row").groupBy("__row").agg(F.collect_list(F.struct("word", "times", *_SUMS)).alias("looked"))
-    return rows.join(found.hint("shuffle_hash"), "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
+    rows = rows.join(found.hint("shuffle_hash"), "__row", "left").withColumn("looked", F.coalesce("looked", F.array().cast(kind)))
+    if once is None:
+        return rows.withColumn("once", F.lit(None).cast("binary"))
+    return rows.join(once.repartition(buckets, "__row").hint("shuffle_hash"), "__row", "left")
+
+
+def _by_text(own: Classes, seen: np.ndarray, texts: int) -> pa.Array:
+    """For each text, the sums of its words that occur once in training, or null."""
+    single = np.flatnonzero(own.times == 1)
+    single = single[np.argsort(own.row[single], kind="stable")]
+    out = np.empty(len(single), _ONCE)
+    out["word"], out["sums"] = own.rare[single], seen[single]
+    count = np.bincount(own.row[single], minlength=texts)
+    ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(_ONCE.itemsize)
+    packed = pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(out.tobytes())])
+    return pc.if_else(pa.array(count > 0), packed, pa.scalar(None, pa.binary()))
 
 
 def _packed(sums: np.ndarray) -> pa.RecordBatch:
@@ -388,14 +412,15 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
     size, tables = len(frequent.words), Latest(rows.sparkSession, "language_model")
     learned = None if places is None else places.select("*", *[F.lit(0.0).cast("float").alias(k) for k in _SUMS])
     added = [F.sum(k).cast("float").alias(k) for k in _SUMS]
-    # Blocks of frequent words have their number as ``word``; the other rows are rare words.
+    # Blocks of frequent words have their number as ``word``. Other rows are rare words, or all those of one text that occur once.
     names = ["held", "word", "block", "__row", *_SUMS]
     schema = f"held BOOLEAN, word BIGINT, block BINARY, __row BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
     height = size + STATES + 2  # frequent words, moves, starts, and tokens of each state
-    for _ in range(rounds):
+    once = None
+    for left in reversed(range(rounds)):
         shared = context.broadcast(model)
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], shared=shared, left=left) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((height, STATES))
             for part, texts in Sequences.read(batches):
                 own = texts.classes(shared.value)
@@ -405,12 +430,17 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
                 sums[size:-1] += counts[len(seen):]
                 sums[-1] += seen.sum(axis=0)
                 if len(own.rare):
-                    # A word that occurs once is known by its row; the others are added up over all rows.
-                    row = pa.array(part.column("__row").to_numpy()[own.row], mask=own.times != 1)
-                    n = len(own.rare)
+                    # The last round's sums serve all texts that hold the word, so they are returned by word.
+                    shown = np.flatnonzero(own.times != 1) if left else np.arange(len(own.rare))
+                    n, seen = len(shown), seen[cut:]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.zeros(n, bool)), pa.array(own.rare.view(np.int64)), pa.nulls(n, pa.binary()), row,
-                        *(pa.array(x.astype(np.float32)) for x in seen[cut:].T)], names=names)
+                        pa.array(np.zeros(n, bool)), pa.array(own.rare[shown].view(np.int64)), pa.nulls(n, pa.binary()),
+                        pa.nulls(n, pa.int64()), *(pa.array(x.astype(np.float32)) for x in seen[shown].T)], names=names)
+                    if left:
+                        single, n = _by_text(own, seen, part.num_rows), part.num_rows
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(np.zeros(n, bool)), pa.nulls(n, pa.int64()), single, part.column("__row"),
+                            *(pa.nulls(n, pa.float32()) for _ in _SUMS)], names=names).filter(single.is_valid())
             blocks = _packed(sums)
             n = blocks.num_rows
             yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64()),
@@ -419,16 +449,16 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _packed(_add(batches, height))
 
-        counted = tables.store(_known(rows, learned, buckets).select("__row", "kinds", "rare", "looked").mapInArrow(count, schema))
+        counted = tables.store(_known(rows, learned, buckets, once).select("__row", "kinds", "rare", "looked", "once").mapInArrow(
+            count, schema))
         blocks = counted.filter("held").select("word", "block").repartition("word").mapInArrow(add, "word BIGINT, block BINARY")
         sums = _add(blocks.toArrow().to_batches(), height)
         model = Model.from_counts(sums[:size], frequent.times, sums[size:], total)
         shared.unpersist()
         if places is not None:
-            rare = counted.filter("not held")
-            often = rare.filter("__row is null").groupBy("word").agg(*added)
-            learned = rare.filter("__row is not null").select("__row", "word", F.lit(1).cast("bigint").alias("times"), *_SUMS).unionByName(
-                places.filter("times > 1").join(often, "word"))
+            rare = counted.filter("not held and __row is null").groupBy("word").agg(*added)
+            learned = places.filter("times > 1").join(rare, "word")
+            once = counted.filter("__row is not null").select("__row", F.col("block").alias("once"))
     return model, None if places is None else counted.filter("not held").groupBy("word").agg(*added)
 
 
@@ -491,7 +521,7 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
             yield pa.RecordBatch.from_arrays([*part.columns[:len(carry) + 1], pa.array(known), pa.array(base),
                                               pa.array(logs / np.log(10))], names=schema.names)
 
-    scored = _known(rows.drop("__train"), learned, buckets).select(*kept, "kinds", "rare", "looked").mapInArrow(gain, schema)
+    scored = _known(rows.drop("__train"), learned, buckets).select(*kept, "kinds", "rare", "looked", "once").mapInArrow(gain, schema)
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.select(*carry, "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          base.alias("base_score"), (base + F.col("gain")).alias("score"))
