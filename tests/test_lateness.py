@@ -116,3 +116,33 @@ def test_lateness_matches_a_sequential_scan_on_random_streams(spark, rows, bucke
     expected = pdf.set_index(["partition", "offset"]).sort_index()
     assert (got["stream_time"] == expected["stream_time"]).all()
     assert (got["is_late"] == expected["is_late"]).all()
+
+
+def _rows_of_tasks(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_tasks_stay_small_however_long_the_input(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "ROWS_PER_TASK", 1000)
+    ids = spark.range(40_000)
+    long = ids.select((F.col("id") % 2).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("record_ts"),
+                      F.lit("a").alias("group_key"), F.lit("cpu").alias("metric_name"), F.lit(1.0).alias("value"))
+    tasks = lateness.tasks_for(spark, 40_000)
+    marked = lateness.mark_late(long, bucket_size=50, tasks=tasks)
+    assert max(_rows_of_tasks(marked)) < 3000
+
+
+def test_short_inputs_leave_the_number_of_tasks_to_spark(spark):
+    assert lateness.tasks_for(spark, lateness.ROWS_PER_TASK) is None
+
+
+def test_engine_replays_shuffle_long_input_in_small_tasks(spark, small_dir, monkeypatch):
+    expected = {r["host"]: r["n"] for r in engine.summaries(spark, small_dir).groupBy("host").agg(F.sum("count").alias("n")).collect()}
+    monkeypatch.setattr(lateness, "ROWS_PER_TASK", 200)
+    seen = []
+    mark_late = lateness.mark_late
+    monkeypatch.setattr(lateness, "mark_late", lambda *a, **k: seen.append(k["tasks"]) or mark_late(*a, **k))
+    for job in (engine.summaries,):
+        got = job(spark, small_dir).groupBy("host").agg(F.sum("count").alias("n")).collect()
+        assert {r["host"]: r["n"] for r in got} == expected
+    assert min(seen) > 4
