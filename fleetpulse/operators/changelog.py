@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import floor_time
-from fleetpulse.operators.lateness import BUCKET
+from fleetpulse.operators.lateness import BUCKET, shuffled
 
 
 def window_updates(
@@ -24,18 +24,19 @@ def window_updates(
     keys: Sequence[str] = ("group_key", "window_start"),
     value_col: str = "value",
     label_col: str = "metric_name",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds running ``count``, ``sum``, ``min``, ``max``, ``avg`` and first ``metric``.
 
-    ``positioned`` carries the offset bucket (see the lateness module), so the
-    chunk windows below reuse its partitioning without another exchange.
+    ``positioned`` carries the offset bucket (see the lateness module, also for
+    ``tasks``). One shuffle by chunk serves the windows and the join below.
     """
     chunk = [*keys, "partition", BUCKET]
     value = F.col(value_col)
     inside = Window.partitionBy(*chunk).orderBy("offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = positioned.select(
+    running = shuffled(positioned, tasks, *chunk).select(
         "*",
         F.count(value).over(inside).alias("_n"),
         F.sum(value).over(inside).alias("_s"),

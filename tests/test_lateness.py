@@ -130,6 +130,9 @@ def test_tasks_stay_small_however_long_the_input(spark, monkeypatch):
     tasks = lateness.tasks_for(spark, 40_000)
     marked = lateness.mark_late(long, bucket_size=50, tasks=tasks)
     assert max(_rows_of_tasks(marked)) < 3000
+    updates = changelog.window_updates(marked, tasks=tasks)
+    assert max(_rows_of_tasks(updates)) < 3000
+    assert updates.agg(F.count("*"), F.max("count")).first() == (40_000, 60)
 
 
 def test_short_inputs_leave_the_number_of_tasks_to_spark(spark):
