@@ -145,7 +145,7 @@ def test_engine_replays_shuffle_long_input_in_small_tasks(spark, small_dir, monk
     seen = []
     mark_late = lateness.mark_late
     monkeypatch.setattr(lateness, "mark_late", lambda *a, **k: seen.append(k["tasks"]) or mark_late(*a, **k))
-    for job in (engine.summaries,):
+    for job in (engine.summaries, engine.analyze_metrics_batch):
         got = job(spark, small_dir).groupBy("host").agg(F.sum("count").alias("n")).collect()
         assert {r["host"]: r["n"] for r in got} == expected
     assert min(seen) > 4
