@@ -51,8 +51,10 @@ TOKENS = 200_000
 #: Tasks return the sums of frequent words in blocks of so many neighbouring classes, leaving out those they have not seen.
 BLOCK = 1 << 13
 _SEEN = np.dtype([("place", "<u2"), ("sums", "<f4", (STATES,))])
-#: What is learned of a word that occurs once; those of a text travel together.
-_ONCE = np.dtype([("word", "<u8"), ("sums", "<f4", (STATES,))])
+#: What is learned of a rarer word. Those of one text that occur once travel together, others with words of the same range.
+_RARE = np.dtype([("word", "<u8"), ("sums", "<f4", (STATES,))])
+#: First bits of a word's hash, which make its range.
+RANGE_BITS = 8
 
 #: Tokens of one task of a training round. Each task returns sums for its distinct words, so few large tasks return least.
 TASK_TOKENS = 1 << 23
@@ -304,7 +306,7 @@ class Sequences:
                 yield batch.slice(at, stop - at), cls(
                     kinds[own].flatten().to_numpy(), ends[at:stop + 1] - ends[at],
                     rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten(),
-                    np.frombuffer(b"".join(once[own].drop_null().to_pylist()), _ONCE))
+                    np.frombuffer(b"".join(once[own].drop_null().to_pylist()), _RARE))
                 at = stop
 
     def classes(self, model: Model) -> Classes:
@@ -371,14 +373,32 @@ def _by_text(own: Classes, seen: np.ndarray, texts: int) -> pa.Array:
     """For each text, the sums of its words that occur once in training, or null."""
     single = np.flatnonzero(own.times == 1)
     single = single[np.argsort(own.row[single], kind="stable")]
-    out = np.empty(len(single), _ONCE)
+    out = np.empty(len(single), _RARE)
     out["word"], out["sums"] = own.rare[single], seen[single]
     count = np.bincount(own.row[single], minlength=texts)
-    ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(_ONCE.itemsize)
+    ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(_RARE.itemsize)
     packed = pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(out.tobytes())])
     return pc.if_else(pa.array(count > 0), packed, pa.scalar(None, pa.binary()))
 
 
+def _by_range(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """(word, block): the sums of ``words``, which ascend, in a block for each range of hashes; ``word`` is its number."""
+    seen = np.empty(len(words), _RARE)
+    seen["word"], seen["sums"] = words, sums
+    numbers, first = np.unique(words >> np.uint64(64 - RANGE_BITS), return_index=True)
+    ends = np.append(first, len(words)).astype(np.int32) * np.int32(_RARE.itemsize)
+    blocks = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(seen.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), blocks], names=["word", "block"])
+
+
+def _by_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, sums) from all blocks of some ranges."""
+    seen = np.frombuffer(b"".join(block for batch in batches for block in batch.column("block").to_pylist()), _RARE)
+    words, where = np.unique(seen["word"], return_inverse=True)
+    sums = (np.bincount(where, seen["sums"][:, k], minlength=len(words)).astype(np.float32) for k in range(STATES))
+    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, sums)], names=["word", *_SUMS])
+
+
 def _packed(sums: np.ndarray) -> pa.RecordBatch:
     """(word, block): the rows of ``sums`` that are not all zero, block by block."""
     numbers, blocks = [], []
@@ -406,15 +426,15 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
           buckets: int, rounds: int = ROUNDS) -> tuple[Model, DataFrame | None]:
     """Baum-Welch over all ``rows`` (__row, kinds, rare): the model, and (word, sums) of rare words if there are any.
 
-    ``places`` (__row, word, times) has the rare words of each row, with their counts.
+    ``places`` (__row, word, times) has the rare words of each row, with their counts. It lies in ``buckets`` by word, and
+    so do the sums that are returned.
     """
     model, context = Model.initial(share, frequent.words, total), rows.sparkSession.sparkContext
     size, tables = len(frequent.words), Latest(rows.sparkSession, "language_model")
     learned = None if places is None else places.select("*", *[F.lit(0.0).cast("float").alias(k) for k in _SUMS])
-    added = [F.sum(k).cast("float").alias(k) for k in _SUMS]
-    # Blocks of frequent words have their number as ``word``. Other rows are rare words, or all those of one text that occur once.
-    names = ["held", "word", "block", "__row", *_SUMS]
-    schema = f"held BOOLEAN, word BIGINT, block BINARY, __row BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}"
+    # Blocks have their number as ``word``: those of frequent words, and those of rare ones by range. Others hold all words of
+    # one text that occur once.
+    names, schema = ["held", "word", "block", "__row"], "held BOOLEAN, word BIGINT, block BINARY, __row BIGINT"
     height = size + STATES + 2  # frequent words, moves, starts, and tokens of each state
     once = None
     for left in reversed(range(rounds)):
@@ -432,19 +452,18 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
                 if len(own.rare):
                     # The last round's sums serve all texts that hold the word, so they are returned by word.
                     shown = np.flatnonzero(own.times != 1) if left else np.arange(len(own.rare))
-                    n, seen = len(shown), seen[cut:]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.zeros(n, bool)), pa.array(own.rare[shown].view(np.int64)), pa.nulls(n, pa.binary()),
-                        pa.nulls(n, pa.int64()), *(pa.array(x.astype(np.float32)) for x in seen[shown].T)], names=names)
+                    seen = seen[cut:]
+                    ranges = _by_range(own.rare[shown], seen[shown])
+                    n = ranges.num_rows
+                    yield pa.RecordBatch.from_arrays([pa.array(np.zeros(n, bool)), *ranges.columns, pa.nulls(n, pa.int64())], names=names)
                     if left:
                         single, n = _by_text(own, seen, part.num_rows), part.num_rows
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(np.zeros(n, bool)), pa.nulls(n, pa.int64()), single, part.column("__row"),
-                            *(pa.nulls(n, pa.float32()) for _ in _SUMS)], names=names).filter(single.is_valid())
+                            pa.array(np.zeros(n, bool)), pa.nulls(n, pa.int64()), single, part.column("__row")],
+                            names=names).filter(single.is_valid())
             blocks = _packed(sums)
             n = blocks.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64()),
-                                              *(pa.nulls(n, pa.float32()) for _ in _SUMS)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64())], names=names)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _packed(_add(batches, height))
@@ -456,10 +475,11 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
         model = Model.from_counts(sums[:size], frequent.times, sums[size:], total)
         shared.unpersist()
         if places is not None:
-            rare = counted.filter("not held and __row is null").groupBy("word").agg(*added)
-            learned = places.filter("times > 1").join(rare, "word")
+            ranges = counted.filter("not held and __row is null").select("word", "block").repartition(buckets, "word")
+            rare = ranges.mapInArrow(_by_word, f"word BIGINT, {', '.join(f'{k} FLOAT' for k in _SUMS)}").repartition(buckets, "word")
+            learned = places.filter("times > 1").join(rare.hint("shuffle_hash"), "word")
             once = counted.filter("__row is not null").select("__row", F.col("block").alias("once"))
-    return model, None if places is None else counted.filter("not held").groupBy("word").agg(*added)
+    return model, None if places is None else rare
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id",), room: int = BROADCAST,
@@ -500,13 +520,13 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
             rows, places = stored(rows, "language_model"), None
         else:
             rows = bucketed(rows, "__row", "language_model", buckets)
-            places = stored(rows.select("__row", "__train", F.explode(F.array_distinct("rare")).alias("word")).join(counts, "word"),
-                            "language_model")
+            places = rows.select("__row", "__train", F.explode(F.array_distinct("rare")).alias("word")).repartition(buckets, "word")
+            places = bucketed(places.join(counts.repartition(buckets, "word").hint("shuffle_hash"), "word"), "word", "language_model", buckets)
         model, learned = train(rows.filter("__train").select("__row", "kinds", "rare"), frequent, share / share.sum(), total,
                                None if places is None else places.filter("__train").drop("__train"), buckets, rounds)
     shared = context.broadcast(model)
     if places is not None:
-        learned = places.drop("__train").join(learned, "word")
+        learned = places.drop("__train").join(learned.hint("shuffle_hash"), "word")
 
     kept = [*carry, "n_tokens", "known", "logs"]
     schema = rows.select(*kept).withColumn("gain", F.lit(0.0)).schema

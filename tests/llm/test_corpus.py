@@ -221,6 +221,21 @@ def test_blocks_of_sums_add_up():
     assert not markov._packed(np.zeros((5, markov.STATES))).num_rows
 
 
+def test_sums_of_rare_words_travel_in_few_blocks():
+    rng = np.random.default_rng(5)
+    parts = [np.unique(rng.integers(0, 1 << 64, 5000, dtype=np.uint64) >> np.uint64(50) << np.uint64(50)) for _ in range(3)]
+    sums = [rng.random((len(words), markov.STATES)) for words in parts]
+    packed = [markov._by_range(*part) for part in zip(parts, sums)]
+    assert max(batch.num_rows for batch in packed) <= 1 << markov.RANGE_BITS
+    got, = markov._by_word(packed)
+    words, where = np.unique(np.concatenate(parts), return_inverse=True)
+    expected = np.zeros((len(words), markov.STATES))
+    np.add.at(expected, where, np.concatenate(sums))
+    assert (got.column("word").to_numpy().view(np.uint64) == words).all()
+    assert np.stack([got.column(f"s{k}").to_numpy() for k in range(markov.STATES)], axis=1) == pytest.approx(expected, rel=1e-5)
+    assert not markov._by_range(parts[0][:0], sums[0][:0]).num_rows
+
+
 def test_base_score_joins_rare_words(spark):
     docs = frame(spark, [*ODD[:5], "a a b", "a c unseen"]).withColumn("train", F.col("doc_id") < 6)
     rows = markov.score(docs, F.col("train"), room=1, rounds=1).orderBy("doc_id").collect()
