@@ -32,8 +32,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.stored import Latest, brief_shuffles, bucketed, stored
-from fleetpulse.llm.words import NON_SPACE, annotate, as_lists, find_words
+from fleetpulse.llm.stored import Latest, brief_shuffles, bucketed, small_batches, stored
+from fleetpulse.llm.words import NON_SPACE, annotate, as_lists, find_words, text_bytes
 
 STATES = 6
 ROUNDS = 6
@@ -50,6 +50,8 @@ TOKENS = 200_000
 
 #: Tasks return the sums of frequent words in blocks of so many neighbouring classes, leaving out those they have not seen.
 BLOCK = 1 << 13
+#: Blocks that a task packs at once.
+PART = 8
 _SEEN = np.dtype([("place", "<u2"), ("sums", "<f4", (STATES,))])
 #: What is learned of a rarer word. Those of one text that occur once travel together, others with words of the same range.
 _RARE = np.dtype([("word", "<u8"), ("sums", "<f4", (STATES,))])
@@ -283,6 +285,18 @@ class Chunks:
         return np.concatenate([seen.ravel(), moves.ravel(), start])
 
 
+def _as_bytes(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column whose k-th value holds the next ``counts[k]`` items; Spark moves it as it is, a list item by item."""
+    ends = (np.concatenate([[0], np.cumsum(counts)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items of a binary column, and the place of each value's first; null has none."""
+    data, ends = text_bytes(column)
+    return data.view(kind), ends // kind.itemsize
+
+
 @dataclass
 class Sequences:
     """Texts as classes of frequent words and hashes of the others, with what is known of the latter."""
@@ -297,16 +311,16 @@ class Sequences:
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
         """Groups of rows with a bounded number of tokens."""
         for batch in batches:
-            kinds, rare, known, once = (batch.column(name) for name in ("kinds", "rare", "looked", "once"))
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(kinds).to_numpy())])
+            rare, known, once = (batch.column(name) for name in ("rare", "looked", "once"))
+            kinds, ends = _unpacked(batch.column("kinds"), np.dtype(np.int32))
             at = 0
             while at < batch.num_rows:
                 stop = max(at + 1, int(np.searchsorted(ends, ends[at] + TOKENS, side="right")) - 1)
                 own = slice(at, stop)
                 yield batch.slice(at, stop - at), cls(
-                    kinds[own].flatten().to_numpy(), ends[at:stop + 1] - ends[at],
+                    kinds[ends[at]:ends[stop]], ends[at:stop + 1] - ends[at],
                     rare[own].flatten().to_numpy().view(np.uint64), known[own].flatten(),
-                    np.frombuffer(b"".join(once[own].drop_null().to_pylist()), _RARE))
+                    _unpacked(once[own], _RARE)[0])
                 at = stop
 
     def classes(self, model: Model) -> Classes:
@@ -376,9 +390,7 @@ def _by_text(own: Classes, seen: np.ndarray, texts: int) -> pa.Array:
     out = np.empty(len(single), _RARE)
     out["word"], out["sums"] = own.rare[single], seen[single]
     count = np.bincount(own.row[single], minlength=texts)
-    ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * np.int32(_RARE.itemsize)
-    packed = pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(out.tobytes())])
-    return pc.if_else(pa.array(count > 0), packed, pa.scalar(None, pa.binary()))
+    return pc.if_else(pa.array(count > 0), _as_bytes(out, count), pa.scalar(None, pa.binary()))
 
 
 def _by_range(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -386,8 +398,7 @@ def _by_range(words: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     seen = np.empty(len(words), _RARE)
     seen["word"], seen["sums"] = words, sums
     numbers, first = np.unique(words >> np.uint64(64 - RANGE_BITS), return_index=True)
-    ends = np.append(first, len(words)).astype(np.int32) * np.int32(_RARE.itemsize)
-    blocks = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(seen.tobytes())])
+    blocks = _as_bytes(seen, np.diff(np.append(first, len(words))))
     return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), blocks], names=["word", "block"])
 
 
@@ -399,19 +410,25 @@ def _by_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, sums)], names=["word", *_SUMS])
 
 
-def _packed(sums: np.ndarray) -> pa.RecordBatch:
-    """(word, block): the rows of ``sums`` that are not all zero, block by block."""
+def _packed(sums: np.ndarray, number: int = 0) -> pa.RecordBatch:
+    """(word, block): the rows of ``sums`` that are not all zero, block by block; the first block has that ``number``."""
     numbers, blocks = [], []
     for at in range(0, len(sums), BLOCK):
         places = np.flatnonzero(sums[at:at + BLOCK].any(axis=1))
         if len(places):
             seen = np.empty(len(places), _SEEN)
             seen["place"], seen["sums"] = places, sums[at + places]
-            numbers.append(at // BLOCK)
+            numbers.append(number + at // BLOCK)
             blocks.append(seen.tobytes())
     return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(blocks, pa.binary())], names=["word", "block"])
 
 
+def _in_parts(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """As ``_packed``, a few blocks at a time: a task then never holds all of them beside the sums."""
+    for number in range(0, -(-len(sums) // BLOCK), PART):
+        yield _packed(sums[number * BLOCK:(number + PART) * BLOCK], number)
+
+
 def _add(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     """The sum of packed blocks, as an array of ``size`` rows."""
     sums = np.zeros((size, STATES))
@@ -461,12 +478,12 @@ def train(rows: DataFrame, frequent: Frequent, share: np.ndarray, total: int, pl
                         yield pa.RecordBatch.from_arrays([
                             pa.array(np.zeros(n, bool)), pa.nulls(n, pa.int64()), single, part.column("__row")],
                             names=names).filter(single.is_valid())
-            blocks = _packed(sums)
-            n = blocks.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64())], names=names)
+            for blocks in _in_parts(sums):
+                n = blocks.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array(np.ones(n, bool)), *blocks.columns, pa.nulls(n, pa.int64())], names=names)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _packed(_add(batches, height))
+            yield from _in_parts(_add(batches, height))
 
         counted = tables.store(_known(rows, learned, buckets, once).select("__row", "kinds", "rare", "looked", "once").mapInArrow(
             count, schema))
@@ -507,15 +524,15 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
         known = np.concatenate([[0], np.cumsum(times > 0)])
         rare = np.flatnonzero(times == 0)
         owner = np.searchsorted(first, rare, side="right") - 1
-        return [np.diff(first), np.diff(known[first]), np.diff(sums[first]), as_lists(kinds, np.diff(first), pa.int32()),
+        return [np.diff(first), np.diff(known[first]), np.diff(sums[first]), _as_bytes(kinds, np.diff(first)),
                 as_lists(hashes[rare].view(np.int64), np.bincount(owner, minlength=len(texts)), pa.int64())]
 
     rows = docs.select(*carry, F.coalesce(training, F.lit(False)).alias("__train"),
                        F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__read"))
-    rows = annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds ARRAY<INT>, rare ARRAY<BIGINT>",
+    rows = annotate(rows, "__read", "n_tokens BIGINT, known BIGINT, logs DOUBLE, kinds BINARY, rare ARRAY<BIGINT>",
                     read, carry=[*carry, "__train", "__row"])
     buckets = max(context.defaultParallelism, -(-total // TASK_TOKENS))
-    with brief_shuffles(docs.sparkSession):
+    with brief_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         if frequent.least == 1:
             rows, places = stored(rows, "language_model"), None
         else:
@@ -542,6 +559,8 @@ def score(docs: DataFrame, training: Column, text: str = "text", carry=("doc_id"
                                               pa.array(logs / np.log(10))], names=schema.names)
 
     scored = _known(rows.drop("__train"), learned, buckets).select(*kept, "kinds", "rare", "looked", "once").mapInArrow(gain, schema)
+    with brief_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
+        scored = stored(scored, "language_model")
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.select(*carry, "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          base.alias("base_score"), (base + F.col("gain")).alias("score"))

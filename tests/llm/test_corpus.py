@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (decontaminate, examples, language, markov, neardup, pieces, pii, quality, queries, topk,
-                            toxicity, warc, words)
+from fleetpulse.llm import (decontaminate, examples, language, markov, neardup, pieces, pii, quality, queries, stored,
+                            topk, toxicity, warc, words)
 from fleetpulse.llm.components import components
 
 ODD = [None, "", " ", "\n\n", "é", "a" * 50_000, "the same words again", "the same words again"]
@@ -221,6 +221,31 @@ def test_blocks_of_sums_add_up():
     assert not markov._packed(np.zeros((5, markov.STATES))).num_rows
 
 
+def test_tasks_pack_their_sums_in_parts_of_bounded_size():
+    sums = np.random.default_rng(5).random((2 * markov.PART * markov.BLOCK + 9, markov.STATES))
+    parts = list(markov._in_parts(sums))
+    assert [part.num_rows for part in parts] == [markov.PART, markov.PART, 1]
+    assert np.allclose(markov._add(parts, len(sums)), sums, rtol=1e-6)
+
+
+def test_word_classes_travel_as_bytes():
+    kinds = np.array([3, -1, 70_000, 5], np.int32)
+    packed = markov._as_bytes(kinds, np.array([1, 0, 3]))
+    assert [len(value) for value in packed.to_pylist()] == [4, 0, 12]
+    items, first = markov._unpacked(pa.concat_arrays([packed, pa.nulls(1, pa.binary())])[1:], kinds.dtype)
+    assert items.tolist() == [-1, 70_000, 5] and first.tolist() == [0, 0, 3, 3]
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("a"), 10_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with stored.small_batches(spark):
+        sizes = [r.size for r in rows.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], names=["size"]) for b in batches), "size BIGINT").collect()]
+    assert sum(sizes) >= 3000 * 10_000 and max(sizes) < 1.1 * stored.BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_sums_of_rare_words_travel_in_few_blocks():
     rng = np.random.default_rng(5)
     parts = [np.unique(rng.integers(0, 1 << 64, 5000, dtype=np.uint64) >> np.uint64(50) << np.uint64(50)) for _ in range(3)]
